@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, previous_in_series
+from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
 from chargeflow.schemas import MEASURES
 
 # Standard deviations from a charger phase's mean that make a reading an outlier.
@@ -70,3 +70,21 @@ def reading_zscore_outliers(reports: DataFrame, z: float = DEFAULT_Z) -> DataFra
     return joined.where(F.abs(F.col("value") - F.col("mean")) > F.lit(z) * F.col("deviation")).select(
         "id", "charger_id", "phase_id", "measure", "charger_timestamp", "value", "mean", "deviation"
     )
+
+
+def reading_changes(reports: DataFrame, margin: float = 0.1) -> DataFrame:
+    """Big jumps between consecutive readings of each charger phase and measure.
+
+    ``reports`` holds one row per report id.  Within a charger, phase and
+    measure, readings are ordered by time, report id, then value (NULL
+    first); a reading is output when its predecessor is non-NULL and the
+    relative step exceeds ``margin``.
+    """
+    values = report_values(reports)
+    paired = previous_in_series(
+        values, ["charger_id", "phase_id", "measure"], ["charger_timestamp", "id", "value"], "value", "charger_timestamp",
+        DEFAULT_SERIES_BUCKET_SECONDS, "previous_value",
+    )
+    return paired.where(
+        F.col("previous_value").isNotNull() & is_big_change(F.col("previous_value"), F.col("value"), margin)
+    ).select("id", "charger_id", "phase_id", "charger_timestamp", "value", "previous_value", "measure")
