@@ -600,3 +600,283 @@ BY_QUERY = {
     "reading_zscore_outliers": READING_ZSCORE_OUTLIERS,
     "session_energy_model": SESSION_ENERGY_MODEL,
 }
+
+
+# --- raw JSON Lines feeds ------------------------------------------------------------
+# DuckDB's own JSON functions check each field's JSON type against the declared
+# type; a timestamp must be ISO-8601 text with a zone.
+
+_TS_TEXT = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$'"
+
+
+def _present(doc: str, path: str) -> str:
+    return f"coalesce(json_type({doc}, '{path}'), 'NULL') <> 'NULL'"
+
+
+def _int_ok(doc: str, path: str) -> str:
+    """A JSON integer that fits a BIGINT."""
+    return (
+        f"(json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(json_extract_string({doc}, '{path}') AS BIGINT) IS NOT NULL)"
+    )
+
+
+def _int_value(doc: str, path: str) -> str:
+    return f"CASE WHEN {_int_ok(doc, path)} THEN json_extract_string({doc}, '{path}')::BIGINT END"
+
+
+def _int_bad(doc: str, path: str) -> str:
+    return f"({_present(doc, path)} AND NOT {_int_ok(doc, path)})"
+
+
+_COST_V = "TRY_CAST(json_extract_string(t, '$.total_cost') AS DECIMAL(38,18))"
+_COST_OK = f"(json_type(t, '$.total_cost') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {_COST_V} IS NOT NULL)"
+
+_SESSION_PARSE = f"""
+f AS (
+  SELECT source_file, line_no, line, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS t
+  FROM session_feed
+),
+j AS (
+  SELECT *, coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false) AS is_obj FROM f
+),
+parsed AS (
+  SELECT source_file, line_no, line,
+    CASE WHEN is_obj THEN {_int_value('t', '$.id')} END AS id,
+    CASE WHEN is_obj THEN {_int_value('t', '$.charger_id')} END AS charger_id,
+    CASE WHEN is_obj THEN {_int_value('t', '$.user_id')} END AS user_id,
+    CASE WHEN is_obj THEN {_int_value('t', '$.energy')} END AS energy,
+    CASE WHEN is_obj AND {_COST_OK} THEN {_COST_V} END AS total_cost,
+    CASE WHEN is_obj THEN {_int_value('t', '$.start_time')} END AS start_time,
+    CASE WHEN is_obj THEN {_int_value('t', '$.end_time')} END AS end_time,
+    CASE
+      WHEN NOT is_obj THEN 'not_json'
+      WHEN {_int_bad('t', '$.id')} OR {_int_bad('t', '$.charger_id')} OR {_int_bad('t', '$.user_id')}
+        OR {_int_bad('t', '$.energy')} OR ({_present('t', '$.total_cost')} AND NOT {_COST_OK})
+        OR {_int_bad('t', '$.start_time')} OR {_int_bad('t', '$.end_time')} THEN 'bad_type'
+      WHEN NOT {_present('t', '$.id')} THEN 'missing_required'
+    END AS reason
+  FROM j
+)"""
+
+_SERVER_OK = (
+    "(json_type(t, '$.server_timestamp') = 'VARCHAR' AND regexp_matches(json_extract_string(t, "
+    f"'$.server_timestamp'), {_TS_TEXT}) AND TRY_CAST(json_extract_string(t, '$.server_timestamp') "
+    "AS TIMESTAMPTZ) IS NOT NULL)"
+)
+
+_STATUS_PARSE = f"""
+f AS (
+  SELECT source_file, line_no, line, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS t
+  FROM status_feed
+),
+j AS (
+  SELECT *, coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false) AS is_obj FROM f
+),
+k AS (
+  SELECT *,
+    CASE WHEN is_obj AND json_type(t, '$.charger_phases') = 'ARRAY'
+         THEN json_extract(t, '$.charger_phases[*]') END AS items
+  FROM j
+),
+e AS (
+  SELECT *,
+    list_transform(items, lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN {{
+        'id': {_int_value('x', '$.id')},
+        'temperature': {_int_value('x', '$.temperature')},
+        'ac_current_rms': {_int_value('x', '$.ac_current_rms')},
+        'ac_voltage_rms': {_int_value('x', '$.ac_voltage_rms')}
+      }} END) AS phases_v,
+    len(list_filter(items, lambda x: json_type(x) NOT IN ('OBJECT', 'NULL')
+        OR {_int_bad('x', '$.id')} OR {_int_bad('x', '$.temperature')}
+        OR {_int_bad('x', '$.ac_current_rms')} OR {_int_bad('x', '$.ac_voltage_rms')})) AS bad_items
+  FROM k
+),
+parsed AS (
+  SELECT source_file, line_no, line,
+    CASE WHEN is_obj THEN {_int_value('t', '$.id')} END AS id,
+    CASE WHEN is_obj THEN {_int_value('t', '$.charger_id')} END AS charger_id,
+    phases_v AS charger_phases,
+    CASE WHEN is_obj THEN {_int_value('t', '$.charger_timestamp')} END AS charger_timestamp,
+    CASE WHEN is_obj AND {_SERVER_OK} THEN json_extract_string(t, '$.server_timestamp')::TIMESTAMPTZ END
+      AS server_timestamp,
+    CASE
+      WHEN NOT is_obj THEN 'not_json'
+      WHEN {_int_bad('t', '$.id')} OR {_int_bad('t', '$.charger_id')} OR {_int_bad('t', '$.charger_timestamp')}
+        OR ({_present('t', '$.server_timestamp')} AND NOT {_SERVER_OK})
+        OR ({_present('t', '$.charger_phases')} AND json_type(t, '$.charger_phases') <> 'ARRAY')
+        OR coalesce(bad_items, 0) > 0 THEN 'bad_type'
+      WHEN NOT {_present('t', '$.id')} OR NOT {_present('t', '$.charger_id')}
+        OR NOT {_present('t', '$.charger_timestamp')} OR NOT {_present('t', '$.server_timestamp')}
+        THEN 'missing_required'
+    END AS reason
+  FROM e
+)"""
+
+SCAN_SESSIONS_JSON = (
+    "WITH"
+    + _SESSION_PARSE
+    + """
+SELECT source_file, line_no, id, charger_id, user_id, energy, total_cost, start_time, end_time FROM parsed
+"""
+)
+
+SCAN_STATUS_JSON = (
+    "WITH"
+    + _STATUS_PARSE
+    + """
+SELECT source_file, line_no, id, charger_id, charger_phases, charger_timestamp, server_timestamp FROM parsed
+"""
+)
+
+SESSION_FEED_QUARANTINE = (
+    "WITH" + _SESSION_PARSE + "\nSELECT source_file, line_no, line, reason FROM parsed WHERE reason IS NOT NULL\n"
+)
+
+STATUS_FEED_QUARANTINE = (
+    "WITH" + _STATUS_PARSE + "\nSELECT source_file, line_no, line, reason FROM parsed WHERE reason IS NOT NULL\n"
+)
+
+_UPSERTED = (
+    _SESSION_PARSE
+    + """,
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) AS rn
+    FROM parsed WHERE reason IS NULL
+  ) WHERE rn = 1
+),
+upserted AS (
+  SELECT * FROM charge_sessions s
+  WHERE s.id IS NULL OR s.id NOT IN (SELECT id FROM latest)
+  UNION ALL
+  SELECT id, charger_id, user_id, energy, total_cost, start_time, end_time FROM latest
+)"""
+)
+
+_MERGED = (
+    _STATUS_PARSE
+    + """,
+latest_reports AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) AS rn
+    FROM parsed WHERE reason IS NULL
+  ) WHERE rn = 1
+),
+merged AS (
+  SELECT * FROM charger_status
+  UNION ALL
+  SELECT id, charger_id, charger_phases, charger_timestamp, server_timestamp FROM latest_reports
+  WHERE id NOT IN (SELECT id FROM charger_status)
+)"""
+)
+
+UPSERT_SESSIONS_FROM_FEED = "WITH" + _UPSERTED + "\nSELECT * FROM upserted\n"
+
+MERGE_STATUS_FEED = "WITH" + _MERGED + "\nSELECT * FROM merged\n"
+
+SESSION_FEED_STREAM_UPSERT = UPSERT_SESSIONS_FROM_FEED
+
+STATUS_FEED_STREAM_INGEST = MERGE_STATUS_FEED
+
+REFRESH_PROFILES_AFTER_FEED = (
+    "WITH"
+    + _UPSERTED
+    + ","
+    + _MERGED.replace("\nf AS (", "\nsf AS (", 1)
+    .replace("FROM f\n", "FROM sf\n", 1)
+    .replace("\nj AS (", "\nsj AS (", 1)
+    .replace("FROM j\n", "FROM sj\n", 1)
+    .replace("\nk AS (", "\nsk AS (", 1)
+    .replace("FROM k\n", "FROM sk\n", 1)
+    .replace("\ne AS (", "\nse AS (", 1)
+    .replace("FROM e\n", "FROM se\n", 1)
+    .replace("\nparsed AS (", "\nsparsed AS (", 1)
+    .replace("FROM parsed WHERE", "FROM sparsed WHERE", 1)
+    + ","
+    + _PHASE_ROWS.replace("FROM charge_sessions", "FROM upserted", 1).replace(
+        "JOIN charger_status t", "JOIN merged t", 1
+    )
+    + "\nSELECT *, end_time - start_time AS session_time FROM phase_rows\n"
+)
+
+# --- streams: the final state equals a batch statement -------------------------------
+
+STREAM_SESSION_PROFILES = SESSION_PROFILES
+
+STREAM_BIG_CHANGES = BIG_CHANGES_REPORT
+
+_ELEMENTS = """
+els AS (
+  SELECT id, charger_id, charger_timestamp, server_timestamp, unnest(charger_phases) AS p FROM charger_status
+),
+flat AS (
+  SELECT id, charger_id, charger_timestamp, p.id AS phase_id, p.temperature AS temperature,
+         p.ac_current_rms AS ac_current_rms, p.ac_voltage_rms AS ac_voltage_rms
+  FROM els
+)"""
+
+STREAM_CHARGER_WINDOW_STATS = (
+    "WITH"
+    + _ELEMENTS
+    + """
+SELECT charger_id, (floor(charger_timestamp / 900) * 900)::BIGINT AS window_start, phase_id,
+       count(*) AS n_readings,
+       avg(temperature) AS avg_temperature, max(temperature) AS max_temperature,
+       min(temperature) AS min_temperature,
+       avg(ac_current_rms) AS avg_ac_current_rms, max(ac_current_rms) AS max_ac_current_rms,
+       min(ac_current_rms) AS min_ac_current_rms,
+       avg(ac_voltage_rms) AS avg_ac_voltage_rms, max(ac_voltage_rms) AS max_ac_voltage_rms,
+       min(ac_voltage_rms) AS min_ac_voltage_rms
+FROM flat GROUP BY ALL
+"""
+)
+
+STREAM_CHARGER_LATEST_STATUS = """
+SELECT charger_id, id, charger_timestamp, server_timestamp, len(charger_phases)::INTEGER AS n_phases
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY charger_id ORDER BY charger_timestamp DESC, id DESC) AS rn
+  FROM charger_status
+) WHERE rn = 1
+"""
+
+STREAM_READING_CHANGES = """
+WITH r AS (
+  SELECT id, any_value(charger_id) AS charger_id, any_value(charger_timestamp) AS charger_timestamp,
+         any_value(charger_phases) AS phases
+  FROM charger_status GROUP BY id
+),
+els AS (SELECT id, charger_id, charger_timestamp, unnest(phases) AS p FROM r),
+v AS (
+  SELECT id, charger_id, p.id AS phase_id, charger_timestamp, 'temperature' AS measure, p.temperature AS value FROM els
+  UNION ALL SELECT id, charger_id, p.id, charger_timestamp, 'ac_current_rms', p.ac_current_rms FROM els
+  UNION ALL SELECT id, charger_id, p.id, charger_timestamp, 'ac_voltage_rms', p.ac_voltage_rms FROM els
+),
+paired AS (
+  SELECT *, lag(value) OVER (PARTITION BY charger_id, phase_id, measure
+                             ORDER BY charger_timestamp, id, value NULLS FIRST) AS previous_value
+  FROM v
+)
+SELECT id, charger_id, phase_id, charger_timestamp, value, previous_value, measure
+FROM paired
+WHERE previous_value IS NOT NULL AND abs(1.0 - previous_value::DOUBLE / NULLIF(value, 0)::DOUBLE) > 0.1
+"""
+
+BY_QUERY.update(
+    {
+        "scan_sessions_json": SCAN_SESSIONS_JSON,
+        "scan_status_json": SCAN_STATUS_JSON,
+        "session_feed_quarantine": SESSION_FEED_QUARANTINE,
+        "status_feed_quarantine": STATUS_FEED_QUARANTINE,
+        "upsert_sessions_from_feed": UPSERT_SESSIONS_FROM_FEED,
+        "merge_status_feed": MERGE_STATUS_FEED,
+        "session_feed_stream_upsert": SESSION_FEED_STREAM_UPSERT,
+        "status_feed_stream_ingest": STATUS_FEED_STREAM_INGEST,
+        "refresh_profiles_after_feed": REFRESH_PROFILES_AFTER_FEED,
+        "stream_session_profiles": STREAM_SESSION_PROFILES,
+        "stream_big_changes": STREAM_BIG_CHANGES,
+        "stream_charger_window_stats": STREAM_CHARGER_WINDOW_STATS,
+        "stream_charger_latest_status": STREAM_CHARGER_LATEST_STATUS,
+        "stream_reading_changes": STREAM_READING_CHANGES,
+    }
+)
