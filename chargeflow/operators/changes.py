@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions import relative_change, time_bucket
 from chargeflow.operators.profiles import profile_phases
+from chargeflow.plans.storage import materialize
 from chargeflow.schemas import CHANGE_COLUMNS, DEFAULT_MARGIN, MEASURES
 
 # Width of the time slices a series is split into when pairing neighbours.
@@ -34,6 +35,7 @@ def previous_in_series(
     time_col: str,
     bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
     out_col: str = "previous_value",
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Append the value of the preceding point of each series.
 
@@ -43,9 +45,12 @@ def previous_in_series(
 
     With ``bucket_seconds`` set, one long series is not sent to a single task:
     points are windowed per ``(series, time slice)``, the last point of every
-    slice is found by a small aggregation, and a second window over those
+    slice is taken from that window, and a second window over those
     one-per-slice rows hands each slice the value it starts after.  The result
-    equals a plain ``lag`` over the whole series.
+    equals a plain ``lag`` over the whole series.  The points feed both
+    windows, so they are checkpointed first (into the shared checkpoint
+    folder) and the plan that produced them runs once; a caller that already
+    cut the lineage upstream passes ``checkpoint=False``.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     if bucket_seconds is None:
@@ -53,29 +58,43 @@ def previous_in_series(
         return points.withColumn(out_col, F.lag(value_col).over(w))
 
     columns = points.columns
-    slices = points.withColumn("_series", F.struct(*[F.col(c) for c in series_cols])).withColumn(
-        "_slice", F.coalesce(time_bucket(F.col(time_col), bucket_seconds), F.lit(_FIRST_BUCKET))
+    if checkpoint:
+        points = materialize(points)
+    keys, key_cols = _null_safe_keys(points, series_cols)
+    slices = points.select(
+        "*", *key_cols, F.coalesce(time_bucket(F.col(time_col), bucket_seconds), F.lit(_FIRST_BUCKET)).alias("_slice")
     )
-    w = Window.partitionBy("_series", "_slice").orderBy(*order)
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     slices = (
         slices.withColumn("_prev", F.lag(value_col).over(w))
         .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
         .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
     )
-    # The last point of each slice comes from the same window, so the shuffle
-    # of the points is shared rather than the points being computed twice.
     carry = (
         slices.where("_last")
-        .select("_series", "_slice", F.col(value_col).alias("_end"))
-        .withColumn("_carry", F.lag("_end").over(Window.partitionBy("_series").orderBy("_slice")))
-        .select("_series", "_slice", "_carry")
+        .select(*keys, "_slice", F.col(value_col).alias("_end"))
+        .withColumn("_carry", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_slice")))
+        .select(*keys, "_slice", "_carry")
     )
-    joined = slices.join(carry, ["_series", "_slice"], "left")
+    # Same key columns as the window's partitioning: the big side is not reshuffled.
+    joined = slices.join(carry, [*keys, "_slice"], "left")
     return joined.select(
         *columns, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")).alias(out_col)
     )
 
 
+def _null_safe_keys(df: DataFrame, cols) -> tuple[list[str], list[Column]]:
+    """Each key column as a NULL flag plus a NULL-free value, for equi-joins that
+    treat NULL as equal to NULL while keeping plain primitive partitioning."""
+    names, exprs = [], []
+    for i, c in enumerate(cols):
+        dtype = df.schema[c].dataType.simpleString()
+        fill = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+        names += [f"_kn{i}", f"_kv{i}"]
+        exprs += [F.col(c).isNull().alias(f"_kn{i}"), F.coalesce(F.col(c), fill).alias(f"_kv{i}")]
+    return names, exprs
+
+
 def measure_series(phases: DataFrame, measure: str) -> DataFrame:
     """Flat points of one measure from profile map entries (``profile_phases`` rows).
 
@@ -124,11 +143,14 @@ def readings_to_points(readings: DataFrame, measures=MEASURES) -> DataFrame:
     ).select("id", "charger_id", "phase_id", "sensor_time", "var_value", "measure")
 
 
-def previous_value(
-    points: DataFrame, series_cols=("id", "phase_id"), bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS
-) -> DataFrame:
+def previous_value(points: DataFrame, series_cols=("id", "phase_id"), bucket_seconds: int | None = None) -> DataFrame:
     """Points paired with the preceding value of their series; first points and
-    points after a NULL value are dropped."""
+    points after a NULL value are dropped.
+
+    Points cut from profiles belong to series no longer than one profile row,
+    so by default one window per series pairs them; pass ``bucket_seconds`` to
+    split long flat series into time slices.
+    """
     paired = previous_in_series(points, series_cols, POINT_ORDER, "var_value", "sensor_time", bucket_seconds)
     return paired.where(F.col("previous_value").isNotNull())
 
@@ -157,19 +179,26 @@ def union_measures(per_measure: dict[str, DataFrame]) -> DataFrame:
 def changes_from_points(
     points: DataFrame,
     margin: float = DEFAULT_MARGIN,
-    bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Big changes of labelled points; all measures share one set of shuffles."""
-    paired = previous_value(points, SERIES_KEYS, bucket_seconds)
+    paired = previous_in_series(
+        points, SERIES_KEYS, POINT_ORDER, "var_value", "sensor_time", bucket_seconds, checkpoint=checkpoint
+    ).where(F.col("previous_value").isNotNull())
     return relative_change_anomalies(paired, margin).select(*CHANGE_COLUMNS)
 
 
 def big_changes_report(
     profiles: DataFrame,
     margin: float = DEFAULT_MARGIN,
-    bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
-    """The change log of every measure series in the profiles."""
+    """The change log of every measure series in the profiles.
+
+    All three measures are unpivoted first, so a single window shuffle pairs
+    every series; a series is never longer than its profile row.
+    """
     return changes_from_points(all_measure_points(profile_phases(profiles)), margin, bucket_seconds)
 
 
@@ -181,6 +210,10 @@ def changes_from_readings(
     """The same change log computed from flat phase readings, with no nested rows.
 
     Suited to sessions with very long series: no profile row has to hold a
-    whole series, and long series are split into time slices.
+    whole series, and long series are split into time slices.  The matched
+    readings are checkpointed once (they are smaller than the unpivoted
+    points) and read by both passes of the slice pairing.
     """
-    return changes_from_points(readings_to_points(readings), margin, bucket_seconds)
+    if bucket_seconds is not None:
+        readings = materialize(readings)
+    return changes_from_points(readings_to_points(readings), margin, bucket_seconds, checkpoint=False)

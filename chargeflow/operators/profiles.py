@@ -40,8 +40,12 @@ def _stat_aggs() -> list[Column]:
 
 
 def phase_series(readings: DataFrame) -> DataFrame:
-    """Per session and phase, the ``[timestamp, value]`` list of each measure."""
-    return readings.groupBy(*PHASE_KEYS).agg(*_series_aggs())
+    """Per session and phase, the ``[timestamp, value]`` list of each measure.
+
+    Raw readings are shuffled by session id and collected once: partial
+    ``collect_list`` buffers would not shrink the data and cost more to shuffle.
+    """
+    return readings.repartition("id").groupBy(*PHASE_KEYS).agg(*_series_aggs())
 
 
 def phase_stats(readings: DataFrame) -> DataFrame:
