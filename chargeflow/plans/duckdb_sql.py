@@ -878,5 +878,6 @@ BY_QUERY.update(
         "stream_charger_window_stats": STREAM_CHARGER_WINDOW_STATS,
         "stream_charger_latest_status": STREAM_CHARGER_LATEST_STATUS,
         "stream_reading_changes": STREAM_READING_CHANGES,
+        "reading_changes": STREAM_READING_CHANGES,
     }
 )

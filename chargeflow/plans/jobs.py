@@ -284,3 +284,8 @@ def session_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.profile_clusters(_published_profiles(spark, data_dir, "profile_clusters"))
+
+
+def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Big jumps between consecutive readings of each charger phase, over all reports."""
+    return T.reading_changes(Q.dedup_status_reports(_status(spark, data_dir)))
