@@ -73,22 +73,27 @@ def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session row with its duration ``end_time - start_time``."""
     return P.add_session_time(_sessions(spark, data_dir))
 
 
 def session_status_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions left-joined to the reports taken during them (unmatched sessions kept)."""
     return M.session_status_join(*_inputs(spark, data_dir))
 
 
 def explode_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per matched session, report and phase reading."""
     return _readings(spark, data_dir)
 
 
 def phase_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and phase, the sorted ``[timestamp, value]`` series of each measure."""
     return P.phase_series(_readings(spark, data_dir))
 
 
 def phase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and phase, average, maximum and minimum of each measure."""
     return P.phase_stats(_readings(spark, data_dir))
 
 
@@ -113,6 +118,7 @@ def session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile map entries as rows: ``id, charger_id, key`` and the entry's fields."""
     return P.profile_phases(_profiles(spark, data_dir))
 
 
@@ -128,22 +134,27 @@ def profile_lookup(spark: SparkSession, data_dir: str, session_id=None, phase_id
 
 
 def readings_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series length and non-NULL counts per profile and phase, to size profile rows."""
     return P.readings_per_session(_profiles(spark, data_dir))
 
 
 def phase_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of average current across a profile's phases, flagging unbalanced charging."""
     return P.phase_imbalance(_profiles(spark, data_dir))
 
 
 def top_sessions_by_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten profiled sessions with the highest peak temperature on any phase."""
     return P.top_sessions_by_max_temperature(_profiles(spark, data_dir), 10)
 
 
 def unmatched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session rows that got no profile, with how many reports matched them."""
     return M.unmatched_sessions(*_inputs(spark, data_dir))
 
 
 def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status rows that fall in no session, such as idle heartbeats."""
     return M.unmatched_readings(*_inputs(spark, data_dir))
 
 
@@ -151,16 +162,19 @@ def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_series(spark: SparkSession, data_dir: str, measure: str = "ac_current_rms") -> DataFrame:
+    """Flat ``[t, v]`` points of one measure's series from the profiles."""
     return C.measure_series(P.profile_phases(_profiles(spark, data_dir)), measure)
 
 
 def previous_value(spark: SparkSession, data_dir: str, measure: str = "ac_current_rms") -> DataFrame:
+    """Points of one measure paired with the preceding value of their series."""
     points = C.measure_series(P.profile_phases(_profiles(spark, data_dir)), measure)
     return C.previous_value(points)
 
 
 def relative_change_anomalies(spark: SparkSession, data_dir: str, margin: float = 0.25,
                               measure: str = "ac_current_rms") -> DataFrame:
+    """Points of one measure whose step from the previous value exceeds ``margin``."""
     return C.relative_change_anomalies(previous_value(spark, data_dir, measure), margin)
 
 
@@ -175,18 +189,22 @@ def union_measures(spark: SparkSession, data_dir: str, margin: float = 0.2) -> D
 
 
 def big_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log: readings more than 10 percent (of the current value) away from the previous one."""
     return C.big_changes_report(_profiles(spark, data_dir))
 
 
 def changes_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same change log computed from flat readings, for very long series."""
     return C.changes_from_readings(_readings(spark, data_dir))
 
 
 def change_counts_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of big changes per measure."""
     return G.change_counts_by_measure(big_changes_report(spark, data_dir))
 
 
 def change_rate_by_charger_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of compared readings that were big changes, per charger, phase and measure."""
     points = C.all_measure_points(P.profile_phases(_profiles(spark, data_dir)))
     paired = C.previous_value(points, C.SERIES_KEYS)
     return G.change_rate_by_charger_phase(paired, DEFAULT_MARGIN)
@@ -196,6 +214,7 @@ def change_rate_by_charger_phase(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def avg_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean session time per charger over profiled sessions."""
     return G.avg_session_time(_profiles(spark, data_dir))
 
 
@@ -204,35 +223,43 @@ def _published_profiles(spark: SparkSession, data_dir: str, job: str) -> DataFra
 
 
 def charger_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per charger: profiles, their average session time and their big changes."""
     profiles = _published_profiles(spark, data_dir, "charger_briefing")
     return G.charger_briefing(profiles, C.big_changes_report(profiles))
 
 
 def phase_stats_by_charger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per charger and phase, statistics of every reading matched to a session."""
     return G.phase_stats_by_charger(_readings(spark, data_dir))
 
 
 def charger_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per charger, straight from the session table: sessions, open sessions, energy, mean duration."""
     return G.charger_session_summary(Q.dedup_sessions(_sessions(spark, data_dir)))
 
 
 def daily_energy_by_charger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and sessions per charger and UTC day of session start."""
     return G.daily_energy_by_charger(Q.dedup_sessions(_sessions(spark, data_dir)))
 
 
 def report_delay_by_charger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late reports reach the server, per charger."""
     return G.report_delay_by_charger(Q.dedup_status_reports(_status(spark, data_dir)))
 
 
 def approx_distinct_users_per_charger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based number of distinct drivers per charger."""
     return G.approx_distinct_users_per_charger(_sessions(spark, data_dir))
 
 
 def approx_session_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median, 90th and 99th percentile of session time per charger."""
     return G.approx_session_time_quantiles(_profiles(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based 1st, 50th and 99th percentile of each measure per phase."""
     return G.approx_measure_quantiles(_readings(spark, data_dir))
 
 
@@ -240,38 +267,47 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session table without exact repeats."""
     return Q.dedup_sessions(_sessions(spark, data_dir))
 
 
 def dedup_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status table with one row per report id."""
     return Q.dedup_status_reports(_status(spark, data_dir))
 
 
 def conflicting_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids whose rows differ, since each variant becomes its own profile."""
     return Q.conflicting_session_ids(_sessions(spark, data_dir))
 
 
 def session_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session records with faults that change profile results, and which faults."""
     return Q.session_validation(_sessions(spark, data_dir))
 
 
 def status_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status reports with faults, and which faults."""
     return Q.status_validation(_status(spark, data_dir))
 
 
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of sessions on one charger whose intervals overlap."""
     return O.overlapping_sessions(_sessions(spark, data_dir))
 
 
 def overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitive chains of overlapping sessions per charger (occupancy periods)."""
     return O.overlap_groups(_sessions(spark, data_dir))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Telemetry outages: stretches longer than ``threshold_seconds`` without a report."""
     return T.reading_gaps(Q.dedup_status_reports(_status(spark, data_dir)), threshold_seconds)
 
 
 def reading_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their charger phase's mean."""
     return T.reading_zscore_outliers(Q.dedup_status_reports(_status(spark, data_dir)))
 
 
@@ -279,10 +315,12 @@ def reading_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of energy against session time."""
     return ML.session_energy_model(Q.dedup_sessions(_sessions(spark, data_dir)))
 
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of profiled sessions by their per-phase statistics."""
     return ML.profile_clusters(_published_profiles(spark, data_dir, "profile_clusters"))
 
 
