@@ -21,7 +21,7 @@ from chargeflow.operators import quality as Q
 from chargeflow.operators import telemetry as T
 from chargeflow.plans.storage import publish
 from chargeflow.schemas import DEFAULT_MARGIN, SESSION_KEYS
-from chargeflow.session import work_path
+from chargeflow.session import input_tag, work_path
 from chargeflow.sources import read_sessions, read_status, table_path
 
 
@@ -113,7 +113,7 @@ def merge_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles written as a table (one row per session), shown one row per phase."""
-    table = publish(_profiles(spark, data_dir), work_path(spark, "tables", "session_profiles"))
+    table = publish(_profiles(spark, data_dir), work_path(spark, "tables", input_tag(data_dir), "session_profiles"))
     return P.flatten_profiles(table)
 
 
@@ -219,7 +219,7 @@ def avg_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_profiles(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return publish(_profiles(spark, data_dir), work_path(spark, "tables", job, "session_profiles"))
+    return publish(_profiles(spark, data_dir), work_path(spark, "tables", input_tag(data_dir), job, "session_profiles"))
 
 
 def charger_briefing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,21 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "chargeflow", *parts])
 
 
+def input_tag(data_dir: str) -> str:
+    """Stable folder name for the tables published from one input folder.
+
+    The same input always maps to the same folder (so a rerun replaces its
+    tables) and different inputs never share one.
+    """
+    import hashlib
+    import os
+    import re
+
+    absolute = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    readable = re.sub(r"[^A-Za-z0-9_.-]", "_", absolute.rstrip("/").rsplit("/", 1)[-1]) or "root"
+    return f"{readable}-{hashlib.sha1(absolute.encode()).hexdigest()[:10]}"
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder (one per run)."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
