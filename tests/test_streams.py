@@ -74,3 +74,17 @@ def test_window_stats_and_latest_status(spark, chunks):
         chunks,
     )
     assert support.spark_rows(SS.read_charger_latest_status(spark, paths["sink"])) == support.spark_rows(SS.latest_status(status))
+
+
+def test_reading_changes_finds_predecessor_days_back(spark):
+    # A charger silent for five days: the new reading's predecessor lies
+    # outside the look-back window and is found in the older days.
+    first = [(1, 10, [(1, 20, 5, 230)], 100)]
+    later = [(2, 10, [(1, 40, 5, 231)], 5 * 86400 + 10)]
+    paths = land_and_run(
+        spark,
+        lambda p: SS.run_reading_changes(spark, os.path.join(p["landing"], "*"), p["points"], p["log"], p["checkpoint"]),
+        [first, later],
+    )
+    got = [tuple(r) for r in SS.read_reading_changes(spark, paths["log"]).collect()]
+    assert got == [(2, 10, 1, 5 * 86400 + 10, 40, 20, "temperature")]
