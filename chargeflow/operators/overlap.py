@@ -115,3 +115,30 @@ def overlap_groups(sessions: DataFrame, chunk_seconds: int = DEFAULT_SCAN_CHUNK_
     return numbered.join(stats, ["charger_id", "_group"]).select(
         *CANDIDATE_COLUMNS, "group_id", "group_start", "group_end", F.col("group_size").cast("long")
     )
+
+
+def charger_occupancy_by_day(sessions: DataFrame, chunk_seconds: int = DEFAULT_SCAN_CHUNK_SECONDS) -> DataFrame:
+    """Seconds per charger and UTC day covered by at least one session.
+
+    Occupancy groups are disjoint per charger, so each group's span is split
+    over the days it touches and the day shares are summed; overlapping
+    sessions are counted once.  ``occupancy`` is the share of the day.
+    """
+    groups = overlap_groups(sessions, chunk_seconds).select(
+        "charger_id", "group_id", "group_start", "group_end"
+    ).distinct()
+    first_day = time_bucket(F.col("group_start"), 86400)
+    last_day = time_bucket(F.col("group_end"), 86400)
+    spread = groups.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    day_start = F.col("_day") * F.lit(86400)
+    covered = F.least(F.col("group_end"), day_start + F.lit(86400)) - F.greatest(F.col("group_start"), day_start)
+    per_day = spread.withColumn("_covered", F.greatest(covered, F.lit(0))).groupBy("charger_id", "_day").agg(
+        F.sum("_covered").alias("occupied_seconds"), F.count(F.lit(1)).alias("n_groups")
+    )
+    return per_day.select(
+        "charger_id",
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        F.col("occupied_seconds").cast("long"),
+        F.col("n_groups").cast("long"),
+        (F.col("occupied_seconds") / F.lit(86400.0)).alias("occupancy"),
+    )

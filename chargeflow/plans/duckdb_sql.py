@@ -480,6 +480,28 @@ FROM numbered n JOIN groups g ON n.charger_id = g.charger_id AND n.grp = g.grp
 """
 )
 
+CHARGER_OCCUPANCY_BY_DAY = OVERLAP_GROUPS.replace(
+    """
+SELECT n.id, n.charger_id, n.start_time, n.end_time, g.group_id, g.group_start, g.group_end, g.group_size
+FROM numbered n JOIN groups g ON n.charger_id = g.charger_id AND n.grp = g.grp
+""",
+    """,
+spread AS (
+  SELECT charger_id, group_start, group_end,
+         unnest(generate_series(floor(group_start / 86400)::BIGINT, floor(group_end / 86400)::BIGINT)) AS d
+  FROM groups
+),
+covered AS (
+  SELECT charger_id, d,
+         greatest(least(group_end, d * 86400 + 86400) - greatest(group_start, d * 86400), 0) AS secs
+  FROM spread
+)
+SELECT charger_id, DATE '1970-01-01' + d::INTEGER AS day, sum(secs)::BIGINT AS occupied_seconds,
+       count(*) AS n_groups, sum(secs) / 86400.0 AS occupancy
+FROM covered GROUP BY charger_id, d
+""",
+)
+
 CHARGER_SESSION_SUMMARY = """
 WITH d AS (SELECT DISTINCT * FROM charge_sessions)
 SELECT charger_id, count(DISTINCT id) AS n_sessions,
@@ -594,6 +616,7 @@ BY_QUERY = {
     "overlapping_sessions": OVERLAPPING_SESSIONS,
     "overlap_groups": OVERLAP_GROUPS,
     "charger_session_summary": CHARGER_SESSION_SUMMARY,
+    "charger_occupancy_by_day": CHARGER_OCCUPANCY_BY_DAY,
     "daily_energy_by_charger": DAILY_ENERGY_BY_CHARGER,
     "report_delay_by_charger": REPORT_DELAY_BY_CHARGER,
     "reading_gaps": READING_GAPS,

@@ -301,6 +301,11 @@ def overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.overlap_groups(_sessions(spark, data_dir))
 
 
+def charger_occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each UTC day a charger is occupied by at least one session."""
+    return O.charger_occupancy_by_day(_sessions(spark, data_dir))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Telemetry outages: stretches longer than ``threshold_seconds`` without a report."""
     return T.reading_gaps(Q.dedup_status_reports(_status(spark, data_dir)), threshold_seconds)
