@@ -49,6 +49,20 @@ def _bucketed_sessions(sessions: DataFrame, width: int) -> DataFrame:
     return sessions.where(valid).withColumn("_bucket", F.explode(buckets))
 
 
+def _within_session_span(status: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Reports inside the overall span of the sessions' proper intervals.
+
+    The bounds come from one scalar subquery over the sessions and filter the
+    status scan before its shuffle; when the sessions cover a short period (an
+    incremental run) most status rows are dropped at the scan.
+    """
+    proper = sessions.where(
+        F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("start_time") <= F.col("end_time"))
+    )
+    span = proper.select(F.struct(F.min("start_time").alias("lo"), F.max("end_time").alias("hi"))).scalar()
+    return status.where(F.col("charger_timestamp").between(span["lo"], span["hi"]))
+
+
 def matched_pairs(
     sessions: DataFrame,
     status: DataFrame,
@@ -62,6 +76,8 @@ def matched_pairs(
     ``status_cols`` from the report.
     """
     s = _bucketed_sessions(sessions.select(*session_cols), bucket_seconds).alias("s")
+    if not status.isStreaming:
+        status = _within_session_span(status, sessions)
     r = status.select(
         F.col("charger_id").alias("_r_charger_id"),
         *[F.col(c).alias(f"_r_{c}") for c in status_cols if c != "charger_id"],
