@@ -1,5 +1,6 @@
 """Overlap pairs, occupancy groups and reading gaps against brute force."""
 
+import datetime as dt
 import itertools
 import random
 
@@ -77,3 +78,31 @@ def test_reading_gaps_brute_force(spark):
     for width in (None, 100, 3600):
         got = {tuple(r) for r in T.reading_gaps(df, 300, bucket_seconds=width).collect()}
         assert got == want
+
+
+def test_daily_occupancy_brute_force(spark):
+    rows = random_sessions(seed=17, n=80)
+    rows = [(r[0], r[1], r[2], r[3], r[4], r[5] * 9 if r[5] is not None else None, r[6] * 9 if r[6] is not None else None) for r in rows]
+    cands = candidates(rows)
+    want = {}
+    for charger in {c[1] for c in cands}:
+        spans = sorted((c[2], c[3]) for c in cands if c[1] == charger)
+        merged = []
+        for s, e in spans:
+            if merged and s <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], e)
+            else:
+                merged.append([s, e])
+        for s, e in merged:
+            for day in range(s // 86400, e // 86400 + 1):
+                lo, hi = max(s, day * 86400), min(e, day * 86400 + 86400)
+                key = (charger, day)
+                secs, groups = want.get(key, (0, 0))
+                want[key] = (secs + max(hi - lo, 0), groups + 1)
+    df = spark.createDataFrame(rows, SESSION_SCHEMA)
+    got = {}
+    for r in O.charger_occupancy_by_day(df).collect():
+        day = (r.day - dt.date(1970, 1, 1)).days
+        got[(r.charger_id, day)] = (r.occupied_seconds, r.n_groups)
+        assert abs(r.occupancy - r.occupied_seconds / 86400) < 1e-12
+    assert got == want
