@@ -10,11 +10,14 @@ from chargeflow.sources.json_lines import (
     parse_session_feed,
     parse_status_feed,
 )
+from chargeflow.sources.json_files import read_sessions_json, read_status_json
 
 __all__ = [
     "parse_session_feed",
     "parse_status_feed",
     "read_feed",
+    "read_sessions_json",
+    "read_status_json",
     "read_sessions",
     "read_status",
     "table_path",
