@@ -88,3 +88,19 @@ def test_reading_changes_finds_predecessor_days_back(spark):
     )
     got = [tuple(r) for r in SS.read_reading_changes(spark, paths["log"]).collect()]
     assert got == [(2, 10, 1, 5 * 86400 + 10, 40, 20, "temperature")]
+
+
+def test_profile_stream_with_corrected_session(spark, chunks):
+    # Session 1 also appears with a corrected energy: two profiles share its
+    # series, so its changes need both variants, one of them from the log.
+    from tests.fixtures import SESSIONS
+
+    sessions = sessions_df(spark, SESSIONS + [(1, 10, 999, 100, 200)])
+    paths = land_and_run(
+        spark,
+        lambda p: PS.run_session_profiles(spark, sessions, os.path.join(p["landing"], "*"), p["sink"], p["checkpoint"], p["log"]),
+        chunks,
+    )
+    batch_profiles = P.session_profiles(sessions, status_df(spark, STATUS + LATE))
+    changes = support.spark_rows(PS.read_changes(spark, paths["log"]))
+    assert changes == support.spark_rows(C.big_changes_report(batch_profiles))
