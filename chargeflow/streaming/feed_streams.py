@@ -182,5 +182,15 @@ def run_status_feed_ingest(
     return writer.start()
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).drop("batch")
+    return sinks.read_log(spark, quarantine, QUARANTINE_SCHEMA).drop("batch")

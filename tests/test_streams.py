@@ -104,3 +104,12 @@ def test_profile_stream_with_corrected_session(spark, chunks):
     batch_profiles = P.session_profiles(sessions, status_df(spark, STATUS + LATE))
     changes = support.spark_rows(PS.read_changes(spark, paths["log"]))
     assert changes == support.spark_rows(C.big_changes_report(batch_profiles))
+
+
+def test_readers_before_any_batch(spark):
+    root = tempfile.mkdtemp(prefix="chargeflow-empty-")
+    assert SS.read_charger_window_stats(spark, os.path.join(root, "none")).count() == 0
+    assert SS.read_charger_latest_status(spark, os.path.join(root, "none")).count() == 0
+    assert SS.read_reading_changes(spark, os.path.join(root, "none")).count() == 0
+    assert PS.read_profiles(spark, os.path.join(root, "none")).count() == 0
+    assert PS.read_changes(spark, os.path.join(root, "none")).columns[-1] == "measure"
