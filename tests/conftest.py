@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -9,10 +8,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
-    from chargeflow.session import build_session
+    from chargeflow.session import build_session, shared_dir
 
     session = build_session("local[4]", shuffle_partitions=8)
-    checkpoints = tempfile.mkdtemp(prefix="chargeflow-test-")
-    session.sparkContext.setCheckpointDir(checkpoints)
+    # Uses spark.checkpoint.dir when the environment sets it, else a fresh local folder.
+    shared_dir(session)
     yield session
     session.stop()
