@@ -113,3 +113,19 @@ def test_readers_before_any_batch(spark):
     assert SS.read_reading_changes(spark, os.path.join(root, "none")).count() == 0
     assert PS.read_profiles(spark, os.path.join(root, "none")).count() == 0
     assert PS.read_changes(spark, os.path.join(root, "none")).columns[-1] == "measure"
+
+
+def test_watermark_drops_reports_older_than_the_bound(spark):
+    # Made-up charger clock readings: two on-time windows, then time jumps
+    # ahead by hours and a report for the first window arrives too late.
+    on_time = [(i, 1, [(1, 20 + i, 10, 230)], 60 * i) for i in range(20)]
+    ahead = [(100, 1, [(1, 30, 10, 230)], 20000)]
+    late = [(101, 1, [(1, 99, 10, 230)], 30)]
+    paths = land_and_run(
+        spark,
+        lambda p: SS.run_window_stats_watermark(spark, os.path.join(p["landing"], "*"), p["sink"], p["checkpoint"], "10 minutes"),
+        [on_time, ahead, late, [(102, 1, [(1, 31, 10, 230)], 30000)]],
+    )
+    rows = {r.window_start: r for r in SS.read_window_stats_watermark(spark, paths["sink"]).collect()}
+    assert rows[0].n_readings == 15 and rows[0].max_temperature == 34
+    assert rows[900].n_readings == 5
