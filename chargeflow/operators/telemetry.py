@@ -88,3 +88,58 @@ def reading_changes(reports: DataFrame, margin: float = 0.1) -> DataFrame:
     return paired.where(
         F.col("previous_value").isNotNull() & is_big_change(F.col("previous_value"), F.col("value"), margin)
     ).select("id", "charger_id", "phase_id", "charger_timestamp", "value", "previous_value", "measure")
+
+
+def charger_health(
+    reports: DataFrame,
+    gap_seconds: int = 3600,
+    late_seconds: int = 600,
+    z: float = DEFAULT_Z,
+    margin: float = 0.1,
+) -> DataFrame:
+    """One row per charger summarising its telemetry faults.
+
+    ``reports`` holds one row per report id.  Columns: ``n_reports``;
+    ``n_gaps`` and ``longest_gap`` (outages longer than ``gap_seconds``);
+    ``n_late`` (server received the report more than ``late_seconds`` after
+    its reading time); ``n_clock_ahead`` (reading time after server time, in
+    whole seconds); ``n_outliers`` (readings beyond ``z`` deviations of their
+    phase and measure); ``n_jumps`` and ``jump_rate`` (consecutive readings
+    differing by more than ``margin``, over compared readings).  Each part is
+    a per-charger aggregate; the parts are joined on the charger.
+    """
+    delay = F.unix_micros("server_timestamp") / F.lit(1_000_000.0) - F.col("charger_timestamp")
+    base = reports.groupBy("charger_id").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.sum((delay > F.lit(late_seconds)).cast("long")).alias("n_late"),
+        F.sum((F.col("charger_timestamp") > F.unix_seconds("server_timestamp")).cast("long")).alias("n_clock_ahead"),
+    )
+    gaps = reading_gaps(reports, gap_seconds).groupBy("charger_id").agg(
+        F.count(F.lit(1)).alias("n_gaps"), F.max("gap_seconds").alias("longest_gap")
+    )
+    outliers = reading_zscore_outliers(reports, z).groupBy("charger_id").agg(F.count(F.lit(1)).alias("n_outliers"))
+    values = report_values(reports)
+    paired = previous_in_series(
+        values, ["charger_id", "phase_id", "measure"], ["charger_timestamp", "id", "value"], "value",
+        "charger_timestamp", DEFAULT_SERIES_BUCKET_SECONDS, "previous_value",
+    ).where(F.col("previous_value").isNotNull())
+    jumps = paired.groupBy("charger_id").agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.sum(is_big_change(F.col("previous_value"), F.col("value"), margin).cast("long")).alias("n_jumps"),
+    )
+    out = base
+    for i, part in enumerate((gaps, outliers, jumps)):
+        key = f"_charger_{i}"
+        part = part.withColumnRenamed("charger_id", key)
+        out = out.join(part, F.col("charger_id").eqNullSafe(F.col(key)), "left").drop(key)
+    return out.select(
+        "charger_id",
+        F.col("n_reports").cast("long"),
+        F.coalesce("n_gaps", F.lit(0)).cast("long").alias("n_gaps"),
+        "longest_gap",
+        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+        F.coalesce("n_clock_ahead", F.lit(0)).cast("long").alias("n_clock_ahead"),
+        F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"),
+        F.coalesce("n_jumps", F.lit(0)).cast("long").alias("n_jumps"),
+        (F.col("n_jumps") / F.col("n_compared")).alias("jump_rate"),
+    )

@@ -332,3 +332,8 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Big jumps between consecutive readings of each charger phase, over all reports."""
     return T.reading_changes(Q.dedup_status_reports(_status(spark, data_dir)))
+
+
+def charger_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per charger: reports, outages, late uploads, clock-ahead reports, outliers and jump rate."""
+    return T.charger_health(Q.dedup_status_reports(_status(spark, data_dir)))

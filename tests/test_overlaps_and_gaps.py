@@ -106,3 +106,35 @@ def test_daily_occupancy_brute_force(spark):
         got[(r.charger_id, day)] = (r.occupied_seconds, r.n_groups)
         assert abs(r.occupancy - r.occupied_seconds / 86400) < 1e-12
     assert got == want
+
+
+def test_charger_health_agrees_with_its_parts(spark):
+    from pyspark.sql import functions as F
+
+    from chargeflow.operators import chargers as G
+    from chargeflow.operators import quality as Q
+    from chargeflow.sources import read_status, table_path
+    from tests import support
+
+    reports = Q.dedup_status_reports(read_status(spark, table_path(support.data_dir("odd"), "charger_status")))
+    health = {r.charger_id: r for r in T.charger_health(reports).collect()}
+    delays = {r.charger_id: r for r in G.report_delay_by_charger(reports).collect()}
+    gaps = {}
+    for r in T.reading_gaps(reports, 3600).collect():
+        n, longest = gaps.get(r.charger_id, (0, 0))
+        gaps[r.charger_id] = (n + 1, max(longest, r.gap_seconds))
+    outliers = {}
+    for r in T.reading_zscore_outliers(reports).collect():
+        outliers[r.charger_id] = outliers.get(r.charger_id, 0) + 1
+    jumps = {}
+    for r in T.reading_changes(reports).collect():
+        jumps[r.charger_id] = jumps.get(r.charger_id, 0) + 1
+    ahead = {r.charger_id: r.n for r in reports.groupBy("charger_id").agg(
+        F.sum((F.col("charger_timestamp") > F.unix_seconds("server_timestamp")).cast("long")).alias("n")).collect()}
+    assert set(health) == set(delays)
+    for charger, h in health.items():
+        assert (h.n_reports, h.n_late) == (delays[charger].n_reports, delays[charger].n_late)
+        assert (h.n_gaps, h.longest_gap or 0) == gaps.get(charger, (0, 0))
+        assert h.n_outliers == outliers.get(charger, 0)
+        assert h.n_jumps == jumps.get(charger, 0)
+        assert h.n_clock_ahead == ahead[charger]
