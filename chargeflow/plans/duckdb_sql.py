@@ -885,8 +885,64 @@ FROM paired
 WHERE previous_value IS NOT NULL AND abs(1.0 - previous_value::DOUBLE / NULLIF(value, 0)::DOUBLE) > 0.1
 """
 
+CHARGER_HEALTH = """
+WITH r AS (
+  SELECT id, any_value(charger_id) AS charger_id, any_value(charger_timestamp) AS ts,
+         any_value(server_timestamp) AS st, any_value(charger_phases) AS phases
+  FROM charger_status GROUP BY id
+),
+base AS (
+  SELECT charger_id, count(*) AS n_reports,
+         count(*) FILTER (WHERE epoch_us(st) / 1000000.0 - ts > 600) AS n_late,
+         count(*) FILTER (WHERE ts > floor(epoch_us(st) / 1000000)) AS n_clock_ahead
+  FROM r GROUP BY charger_id
+),
+steps AS (
+  SELECT charger_id, ts, lag(ts) OVER (PARTITION BY charger_id ORDER BY ts, id) AS prev_ts FROM r
+),
+gaps AS (
+  SELECT charger_id, count(*) AS n_gaps, max(ts - prev_ts) AS longest_gap
+  FROM steps WHERE prev_ts IS NOT NULL AND ts - prev_ts > 3600 GROUP BY charger_id
+),
+els AS (SELECT id, charger_id, ts, unnest(phases) AS p FROM r),
+v AS (
+  SELECT id, charger_id, p.id AS phase_id, 'temperature' AS measure, ts, p.temperature AS value FROM els
+  UNION ALL SELECT id, charger_id, p.id, 'ac_current_rms', ts, p.ac_current_rms FROM els
+  UNION ALL SELECT id, charger_id, p.id, 'ac_voltage_rms', ts, p.ac_voltage_rms FROM els
+),
+stats AS (
+  SELECT charger_id, phase_id, measure, avg(value) AS mean, stddev_pop(value) AS deviation
+  FROM v WHERE charger_id IS NOT NULL GROUP BY ALL
+),
+outliers AS (
+  SELECT v.charger_id, count(*) AS n_outliers
+  FROM v JOIN stats s ON v.charger_id = s.charger_id AND v.phase_id IS NOT DISTINCT FROM s.phase_id
+                     AND v.measure = s.measure
+  WHERE s.deviation > 0 AND v.value IS NOT NULL AND abs(v.value - s.mean) > 3 * s.deviation
+  GROUP BY v.charger_id
+),
+paired AS (
+  SELECT *, lag(value) OVER (PARTITION BY charger_id, phase_id, measure
+                             ORDER BY ts, id, value NULLS FIRST) AS previous_value
+  FROM v
+),
+jumps AS (
+  SELECT charger_id, count(*) AS n_compared,
+         count(*) FILTER (WHERE abs(1.0 - previous_value::DOUBLE / NULLIF(value, 0)::DOUBLE) > 0.1) AS n_jumps
+  FROM paired WHERE previous_value IS NOT NULL GROUP BY charger_id
+)
+SELECT b.charger_id, b.n_reports, coalesce(g.n_gaps, 0) AS n_gaps, g.longest_gap, b.n_late, b.n_clock_ahead,
+       coalesce(o.n_outliers, 0) AS n_outliers, coalesce(j.n_jumps, 0) AS n_jumps,
+       j.n_jumps::DOUBLE / j.n_compared AS jump_rate
+FROM base b
+LEFT JOIN gaps g ON b.charger_id IS NOT DISTINCT FROM g.charger_id
+LEFT JOIN outliers o ON b.charger_id IS NOT DISTINCT FROM o.charger_id
+LEFT JOIN jumps j ON b.charger_id IS NOT DISTINCT FROM j.charger_id
+"""
+
 BY_QUERY.update(
     {
+        "charger_health": CHARGER_HEALTH,
         "scan_sessions_json": SCAN_SESSIONS_JSON,
         "scan_status_json": SCAN_STATUS_JSON,
         "session_feed_quarantine": SESSION_FEED_QUARANTINE,
