@@ -12,7 +12,19 @@ def physical_plan(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["session_status_join", "session_profiles", "big_changes_report", "changes_from_readings", "overlapping_sessions", "unmatched_readings"],
+    [
+        "session_status_join",
+        "session_profiles",
+        "big_changes_report",
+        "changes_from_readings",
+        "overlapping_sessions",
+        "overlap_groups",
+        "charger_occupancy_by_day",
+        "unmatched_readings",
+        "reading_gaps",
+        "reading_changes",
+        "charger_health",
+    ],
 )
 def test_no_python_and_no_nested_loops(spark, name):
     plan = physical_plan(getattr(jobs, name)(spark, support.data_dir("sf0.001")))
