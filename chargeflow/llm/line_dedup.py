@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import row_key
+from chargeflow.llm.tables import row_key, stored
 
 MIN_DOCS = 10
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -39,6 +39,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, doc_id: str = "doc
         # Two hashes: with one of 64 bits, unlike lines of a large corpus would meet.
         .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc", "position")
     )
+    # Stored, so that choosing the ranges and both uses below don't read texts again.
+    lines = stored(lines, "line-hashes")
     ordered = lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "position")
     per_doc = ordered.groupBy("h1", "h2", "doc").agg(F.collect_list("position").alias("positions"))
     frequent = per_doc.groupBy("h1", "h2").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
