@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import row_key, stored
+from chargeflow.llm.tables import row_key, stored, unused
 
 MIN_DOCS = 10
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -64,18 +64,19 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, doc_id: str =
     Columns already called like the counts are replaced.
     """
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    key, bitmap = unused(docs, "doc"), unused(docs, "dropped")
     bitmaps = repeated_lines(docs, min_docs, doc_id, text).select(
-        F.col("doc").alias("_doc"), F.map_from_entries("dropped").alias("_dropped")
+        F.col("doc").alias(key), F.map_from_entries("dropped").alias(bitmap)
     )
-    joined = docs.withColumn("_doc", row_key(doc_id, text)).join(bitmaps, "_doc", "left")
+    joined = docs.withColumn(key, row_key(doc_id, text)).join(bitmaps, key, "left")
     lines = _lines(text)
 
     def stays(_line: Column, position: Column) -> Column:
-        bits = F.coalesce(F.try_element_at("_dropped", F.floor(position / 64)), F.lit(0))
+        bits = F.coalesce(F.try_element_at(bitmap, F.floor(position / 64)), F.lit(0))
         return F.getbit(bits, F.pmod(position, F.lit(64))) == 0
 
-    kept = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, stays), "\n"))
-    dropped = F.aggregate(F.map_values("_dropped"), F.lit(0).cast("bigint"), lambda n, bits: n + F.bit_count(bits))
+    kept = F.when(F.col(bitmap).isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, stays), "\n"))
+    dropped = F.aggregate(F.map_values(bitmap), F.lit(0).cast("bigint"), lambda n, bits: n + F.bit_count(bits))
     return joined.select(
         *(kept.alias(c) if c == text else F.col(f"`{c}`") for c in names),
         F.size(lines).cast("bigint").alias("n_lines"),

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeflow.llm.tables import unused
+
 LONGEST_GROUP = 6  # slots in a repeated group
 
 _TOKEN = re.compile(
@@ -218,14 +220,15 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     kept = [f for f in pages.schema.fields if f.name != text]
     names = [f.name for f in kept]
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    host_name, article_name = unused(pages, "host"), unused(pages, "article")
     hosted = pages.select(host.alias("host"), F.col(page).alias("html"))
-    wrappers = learn_wrappers(hosted).select(F.col("host").alias("_host"), F.col("article").alias("_article"))
-    joined = pages.select(*(F.col(f"`{n}`") for n in names), host.alias("_host")).join(wrappers, "_host", "left")
+    wrappers = learn_wrappers(hosted).select(F.col("host").alias(host_name), F.col("article").alias(article_name))
+    joined = pages.select(*(F.col(f"`{n}`") for n in names), host.alias(host_name)).join(wrappers, host_name, "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, article = [], {}
-            for name, paths, source in zip(batch.column("_host"), batch.column("_article"), batch.column(page)):
+            for name, paths, source in zip(batch.column(host_name), batch.column(article_name), batch.column(page)):
                 name = name.as_py()
                 if name not in article:
                     article[name] = frozenset(paths.as_py() or ())

@@ -23,3 +23,11 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     Rows that repeat both id and text share it.
     """
     return F.xxhash64(F.lit(0), F.col(doc_id), F.col(text))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as tell it from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -93,7 +93,7 @@ def _learn_beginnings(sample: DataFrame) -> tuple[str, ...]:
         )
 
     totals = sample.groupBy().agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).first()
-    lift = F.log((F.col("toxic") + 0.5) / (totals.t + 1)) - F.log((F.col("clean") + 0.5) / (totals.c + 1))
+    lift = F.log((F.col("toxic") + 0.5) / ((totals.t or 0) + 1)) - F.log((F.col("clean") + 0.5) / ((totals.c or 0) + 1))
     best = (
         sample.select("text", "toxic")
         .mapInArrow(count, "beginning string, toxic bigint, clean bigint")
