@@ -11,36 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm import decontamination, jaccard_join, line_dedup, packing, queries, toxicity
-from chargeflow.llm.tables import stored
+from chargeflow.llm.tables import stored, unused
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below one half."""
     model = toxicity.train(docs, queries.read(spark, folder, "labels").where(~queries.held_out()))
-    return toxicity.score_toxicity(docs, model, score="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = unused(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).drop(score)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, less the lines that ten or more of them have."""
-    cleaned = line_dedup.drop_repeated_lines(docs).drop("n_lines", "n_dropped")
+    cleaned = line_dedup.drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least id of each group; texts without words stay.
 
-    Of rows that repeat that id, one stays.
+    Rows that repeat both id and text stay once.  Rows without an id stay unless
+    their group has one with an id.
     """
     groups = jaccard_join.similar_documents(docs)
-    heads = groups.where("n_shingles = 0 OR doc_id <=> component_id").select("doc_id").distinct()
-    kept = docs.join(heads.withColumnRenamed("doc_id", "_head"), F.col("doc_id").eqNullSafe(F.col("_head")), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    head = unused(docs, "head")
+    heads = groups.where("n_shingles = 0 OR doc_id <=> component_id").select(F.col("doc_id").alias(head)).distinct()
+    kept = docs.join(heads, F.col("doc_id").eqNullSafe(F.col(head)), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    marked = decontamination.mark_leaks(docs, queries.read(spark, folder, "benchmark"), leaks="_leaks")
-    return marked.where(F.size("_leaks") == 0).drop("_leaks")
+    leaks = unused(docs, "leaks")
+    marked = decontamination.mark_leaks(docs, queries.read(spark, folder, "benchmark"), leaks=leaks)
+    return marked.where(F.size(leaks) == 0).drop(leaks)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
