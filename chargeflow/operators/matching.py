@@ -26,6 +26,9 @@ from chargeflow.schemas import SESSION_KEYS
 # days, so an hour keeps both the session fan-out and the bucket size small.
 DEFAULT_BUCKET_SECONDS = 3600
 
+# Buckets up to which an interval is spread over all that it covers.
+LONG_BUCKETS = 24 * 14
+
 STATUS_MATCH_COLUMNS = ("charger_id", "charger_phases", "charger_timestamp")
 
 
@@ -38,15 +41,34 @@ def prune_columns(sessions: DataFrame, status: DataFrame) -> tuple[DataFrame, Da
     return sessions.select(*SESSION_KEYS), status.select(*STATUS_MATCH_COLUMNS)
 
 
-def _bucketed_sessions(sessions: DataFrame, width: int) -> DataFrame:
+def spread_over_buckets(intervals: DataFrame, points: DataFrame | None, width: int) -> DataFrame:
+    """Intervals (``charger_id``, ``start_time``, ``end_time``, ...), one row per
+    time bucket (``_bucket``) that they cover.
+
+    An interval over more than ``LONG_BUCKETS`` buckets, such as an open session
+    with a far end time, gets only those in which its charger has any of
+    ``points`` (``charger_id``, ``_bucket``); no other bucket can hold a match.
+    """
+    first, last = time_bucket(F.col("start_time"), width), time_bucket(F.col("end_time"), width)
+    short = last - first < LONG_BUCKETS
+    if points is None:
+        return intervals.withColumn("_bucket", F.explode(F.sequence(first, last)))
+    # The bound also stands inside, as Spark may expand rows before it filters them.
+    spread = intervals.where(short).withColumn("_bucket", F.explode(F.sequence(first, F.when(short, last).otherwise(first))))
+    present = points.select(F.col("charger_id").alias("_charger"), F.col("_bucket")).distinct()
+    inside = F.col("charger_id").eqNullSafe(F.col("_charger")) & F.col("_bucket").between(first, last)
+    return spread.unionByName(intervals.where(~short).join(present, inside).drop("_charger"))
+
+
+def _bucketed_sessions(sessions: DataFrame, status: DataFrame, width: int) -> DataFrame:
     """Sessions with proper bounds, one row per time bucket they cover."""
     valid = (
         F.col("start_time").isNotNull()
         & F.col("end_time").isNotNull()
         & (F.col("start_time") <= F.col("end_time"))
     )
-    buckets = F.sequence(time_bucket(F.col("start_time"), width), time_bucket(F.col("end_time"), width))
-    return sessions.where(valid).withColumn("_bucket", F.explode(buckets))
+    points = None if status.isStreaming else status.select("charger_id", time_bucket(F.col("charger_timestamp"), width).alias("_bucket"))
+    return spread_over_buckets(sessions.where(valid), points, width)
 
 
 def _within_session_span(status: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -75,7 +97,7 @@ def matched_pairs(
     Output columns are ``session_cols`` from the session followed by
     ``status_cols`` from the report.
     """
-    s = _bucketed_sessions(sessions.select(*session_cols), bucket_seconds).alias("s")
+    s = _bucketed_sessions(sessions.select(*session_cols), status, bucket_seconds).alias("s")
     if not status.isStreaming:
         status = _within_session_span(status, sessions)
     r = status.select(
@@ -196,7 +218,7 @@ def unmatched_readings(
     """Status rows (repeats kept) that fall in no session, e.g. idle heartbeats."""
     keys = ("charger_id", "start_time", "end_time")
     intervals = sessions.select(*keys).distinct()
-    s = _bucketed_sessions(intervals, bucket_seconds)
+    s = _bucketed_sessions(intervals, status, bucket_seconds)
     r = status.withColumn("_bucket", time_bucket(F.col("charger_timestamp"), bucket_seconds))
     cond = (
         r["charger_id"].eqNullSafe(s["charger_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.functions import time_bucket
+from chargeflow.operators.matching import spread_over_buckets
 
 CANDIDATE_COLUMNS = ("id", "charger_id", "start_time", "end_time")
 
@@ -36,13 +37,13 @@ def overlapping_sessions(
     Each interval is spread over the time buckets it covers and pairs are
     searched per ``(charger_id, bucket)``; a pair is kept only in the bucket
     where its overlap starts, so every pair is produced exactly once and no
-    all-pairs comparison per charger takes place.
+    all-pairs comparison per charger takes place.  The result itself has a row for
+    each pair of sessions that run at once, however many these are.
     """
     cands = overlap_candidates(sessions)
-    spread = cands.withColumn(
-        "_bucket",
-        F.explode(F.sequence(time_bucket(F.col("start_time"), bucket_seconds), time_bucket(F.col("end_time"), bucket_seconds))),
-    )
+    # An overlap begins where one of its sessions starts.
+    starts = cands.select("charger_id", time_bucket(F.col("start_time"), bucket_seconds).alias("_bucket"))
+    spread = spread_over_buckets(cands, starts, bucket_seconds)
     a, b = spread.alias("a"), spread.alias("b")
     overlap_start = F.greatest(F.col("a.start_time"), F.col("b.start_time"))
     overlap_end = F.least(F.col("a.end_time"), F.col("b.end_time"))

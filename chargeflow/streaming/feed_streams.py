@@ -3,8 +3,10 @@
 Tables updated from a stream are partitioned so a micro-batch rewrites only
 what it touches: sessions by a hash bucket of the id (dynamic partition
 overwrite replaces just the buckets of the upserted ids), status reports by
-the day of ``charger_timestamp`` (a re-sent report keeps its time, so the
-"already loaded?" check reads only the days in the batch).
+the day of ``charger_timestamp``.  Status reports are only ever appended: rows
+that the feed added carry the line they came from, and readers take the latest
+line of each id.  So neither a replayed file nor an id sent again, on whatever
+day, changes the table that readers see.
 """
 
 from __future__ import annotations
@@ -46,15 +48,25 @@ def read_session_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in SESSION_SCHEMA.fields])
 
 
+# The feed line that a streamed status row came from; NULL for landed rows.
+FEED_LINE = (T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()))
+STORED_STATUS_SCHEMA = T.StructType([*STATUS_SCHEMA.fields, *FEED_LINE, T.StructField("report_day", T.LongType())])
+
+
 def write_status_table(status: DataFrame, path: str) -> None:
     """Lay a status table out by report day, for streamed merges."""
-    status.select(*STATUS_COLUMNS).withColumn("report_day", report_day()).write.mode("overwrite").partitionBy(
+    landed = [F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_LINE]
+    status.select(*STATUS_COLUMNS, *landed).withColumn("report_day", report_day()).write.mode("overwrite").partitionBy(
         "report_day"
     ).parquet(path)
 
 
 def read_status_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in STATUS_SCHEMA.fields])
+    """Landed rows as they are, and one row per id that the feed added."""
+    stored = spark.read.schema(STORED_STATUS_SCHEMA).parquet(path)
+    landed = stored.where(F.col("source_file").isNull()).select(*STATUS_COLUMNS)
+    fed = FD.latest_per_id(stored.where(F.col("source_file").isNotNull()), STATUS_COLUMNS)
+    return landed.unionByName(fed.select(*STATUS_COLUMNS))
 
 
 def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -150,14 +162,11 @@ def run_session_feed_upsert(
 def _status_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     parsed = json_lines.parse_status_feed(batch)
     sinks.write_batch(json_lines.quarantine(parsed), quarantine, batch_id)
-    latest = FD.latest_per_id(json_lines.loadable(parsed), STATUS_COLUMNS).withColumn("report_day", report_day())
-    latest = materialize(latest)
-    days = [r[0] for r in latest.select("report_day").distinct().collect()]
-    if not days:
-        return
-    present = spark.read.parquet(table).where(F.col("report_day").isin(days)).select("report_day", "id")
-    added = materialize(latest.join(present, ["report_day", "id"], "left_anti"))
-    added.write.mode("append").partitionBy("report_day").parquet(table)
+    reports = json_lines.loadable(parsed).select(*STATUS_COLUMNS, *(f.name for f in FEED_LINE))
+    landed = spark.read.schema(STORED_STATUS_SCHEMA).parquet(table).where(F.col("source_file").isNull())
+    added = reports.join(landed.select("id"), "id", "left_anti").withColumn("report_day", report_day())
+    # Checkpointed, so that the append does not read the folder it writes to.
+    materialize(added).write.mode("append").partitionBy("report_day").parquet(table)
 
 
 def run_status_feed_ingest(
@@ -170,8 +179,8 @@ def run_status_feed_ingest(
 ) -> StreamingQuery:
     """Ingest status feed files into the status table, once per report id.
 
-    A report already in the table (same id, same day) is skipped, which also
-    makes a replayed micro-batch add nothing twice.
+    A report whose id has landed already is skipped.  Of an id that the feed sends
+    several times, readers see the last line (see ``read_status_table``).
     """
     writer = (
         feed_stream(spark, source_dir)
