@@ -1 +1 @@
-"""DataFrame -> DataFrame operators; every one is lazy and built from Spark built-ins."""
+"""DataFrame -> DataFrame operators built from Spark built-ins."""
