@@ -144,56 +144,39 @@ def profile_lookup_column(profiles: DataFrame, session_id: Column, phase_id: int
     )
 
 
-def readings_per_session(profiles: DataFrame) -> DataFrame:
-    """Series length and non-NULL counts per profile and phase."""
-    exploded = profiles.select(*SESSION_KEYS, F.explode("charge_profile").alias("phase_id", "v"))
+def profiled_sessions(readings: DataFrame) -> DataFrame:
+    """The keys and ``session_time`` of every session that has a profile."""
+    return add_session_time(readings.select(*SESSION_KEYS).distinct())
 
-    def non_null(series: str) -> Column:
-        return F.size(F.filter(F.col(f"v.{series}"), lambda p: p[1].isNotNull())).cast("int")
 
-    return exploded.select(
-        *SESSION_KEYS,
-        "phase_id",
-        F.size("v.temperature").cast("int").alias("n_points"),
-        non_null("temperature").alias("n_temperature"),
-        non_null("ac_current_rms").alias("n_current"),
-        non_null("ac_voltage_rms").alias("n_voltage"),
-    )
+def readings_per_session(readings: DataFrame) -> DataFrame:
+    """Series length and non-NULL counts per profile and phase."""
+    counts = {"n_points": F.lit(1), "n_temperature": "temperature", "n_current": "ac_current_rms", "n_voltage": "ac_voltage_rms"}
+    return readings.groupBy(*PHASE_KEYS).agg(*[F.count(c).cast("int").alias(name) for name, c in counts.items()])
 
 
-def phase_imbalance(profiles: DataFrame) -> DataFrame:
-    """Spread of average current across a profile's phases (two or more phases)."""
-    currents = F.filter(
-        F.transform(F.map_values("charge_profile"), lambda v: v["avg_ac_current_rms"]),
-        lambda x: x.isNotNull(),
-    )
-    out = profiles.select(*SESSION_KEYS, currents.alias("_c"))
-    return out.where(F.size("_c") >= 2).select(
-        *SESSION_KEYS,
-        F.size("_c").cast("int").alias("n_phases"),
-        (F.array_max("_c") - F.array_min("_c")).alias("current_imbalance"),
+def phase_imbalance(stats: DataFrame) -> DataFrame:
+    """Spread of average current across a profile's phases (two or more phases).
+
+    ``stats`` holds ``phase_stats`` rows; phases without a current do not count.
+    """
+    current = "avg_ac_current_rms"
+    per_session = stats.groupBy(*SESSION_KEYS).agg(
+        F.count(current).cast("int").alias("n_phases"), (F.max(current) - F.min(current)).alias("current_imbalance")
     )
+    return per_session.where(F.col("n_phases") >= 2)
 
 
-def top_sessions_by_max_temperature(profiles: DataFrame, n: int = 10) -> DataFrame:
+def top_sessions_by_max_temperature(stats: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` profiles with the highest peak temperature on any phase.
 
-    Ranked by peak descending, then the profile keys ascending (NULL first);
-    ``phase_id`` is the smallest phase reaching the peak.  This is a top-k
-    report: the limit is the feature.
+    ``stats`` holds ``phase_stats`` rows.  Ranked by peak descending, then the
+    profile keys ascending (NULL first); ``phase_id`` is the smallest phase
+    reaching the peak.  This is a top-k report: the limit is the feature.
     """
-    hot = F.filter(F.map_entries("charge_profile"), lambda e: e["value"]["max_temperature"].isNotNull())
-    scored = profiles.select(*SESSION_KEYS, hot.alias("_hot")).where(F.size("_hot") > 0)
-    scored = scored.withColumn("peak", F.array_max(F.transform("_hot", lambda e: e["value"]["max_temperature"])))
-    scored = scored.withColumn(
-        "phase_id",
-        F.array_min(F.transform(F.filter("_hot", lambda e: e["value"]["max_temperature"] == F.col("peak")), lambda e: e["key"])),
-    )
+    hottest = F.min(F.struct((-F.col("max_temperature")).alias("cold"), "phase_id"))
+    scored = stats.where(F.col("max_temperature").isNotNull()).groupBy(*SESSION_KEYS).agg(hottest.alias("_h"))
+    scored = scored.select(*SESSION_KEYS, (-F.col("_h.cold")).alias("peak"), F.col("_h.phase_id").alias("phase_id"))
     order = [F.col("peak").desc()] + [F.col(k).asc_nulls_first() for k in SESSION_KEYS]
     top = scored.orderBy(*order).limit(n)
-    return top.select(
-        *SESSION_KEYS,
-        "peak",
-        "phase_id",
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-    )
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -20,7 +20,7 @@ from chargeflow.operators import profiles as P
 from chargeflow.operators import quality as Q
 from chargeflow.operators import telemetry as T
 from chargeflow.plans.storage import publish
-from chargeflow.schemas import DEFAULT_MARGIN, SESSION_KEYS
+from chargeflow.schemas import CHANGE_COLUMNS, DEFAULT_MARGIN, SESSION_KEYS
 from chargeflow.session import input_tag, work_path
 from chargeflow.sources import read_sessions, read_status, table_path
 
@@ -99,14 +99,7 @@ def phase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series and statistics folded into one map per session, shown as its entries."""
-    readings = _readings(spark, data_dir)
-    series = P.phase_series(readings)
-    stats = P.phase_stats(readings)
-    keys = list(P.PHASE_KEYS)
-    joined = series.join(stats, [series[k].eqNullSafe(stats[k]) for k in keys]).select(
-        *[series[k] for k in keys], *[c for c in P.PHASE_PROFILE_FIELDS]
-    )
-    merged = P.merge_phases(joined)
+    merged = P.merge_phases(P.phase_profiles(_readings(spark, data_dir)))
     exploded = merged.select(*SESSION_KEYS, F.explode("charge_profile").alias("phase_id", "v"))
     return exploded.select(*SESSION_KEYS, "phase_id", *[F.col(f"v.{f}").alias(f) for f in P.PHASE_PROFILE_FIELDS])
 
@@ -125,27 +118,28 @@ def profile_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_lookup(spark: SparkSession, data_dir: str, session_id=None, phase_id: int = 2,
                    statistic: str = "min_temperature") -> DataFrame:
     """The documented lookup; by default for the smallest profiled id having phase 2."""
-    profiles = _profiles(spark, data_dir)
+    sessions, status = _inputs(spark, data_dir)
     if session_id is None:
-        having = profiles.where(F.array_contains(F.map_keys("charge_profile"), F.lit(phase_id).cast("long")))
-        smallest = having.select(F.min("id")).scalar()
-        return P.profile_lookup_column(profiles, smallest, phase_id, statistic)
-    return P.profile_lookup(profiles, session_id, phase_id, statistic)
+        having = M.phase_readings(sessions, status).where(F.col("phase_id") == phase_id)
+        session_id = having.select(F.min("id")).first()[0]
+    # Only the sessions asked for are matched and profiled.
+    wanted = sessions.where(F.col("id") == F.lit(session_id).cast("long"))
+    return P.profile_lookup(P.session_profiles(wanted, status), session_id, phase_id, statistic)
 
 
 def readings_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series length and non-NULL counts per profile and phase, to size profile rows."""
-    return P.readings_per_session(_profiles(spark, data_dir))
+    return P.readings_per_session(_readings(spark, data_dir))
 
 
 def phase_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of average current across a profile's phases, flagging unbalanced charging."""
-    return P.phase_imbalance(_profiles(spark, data_dir))
+    return P.phase_imbalance(phase_stats(spark, data_dir))
 
 
 def top_sessions_by_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten profiled sessions with the highest peak temperature on any phase."""
-    return P.top_sessions_by_max_temperature(_profiles(spark, data_dir), 10)
+    return P.top_sessions_by_max_temperature(phase_stats(spark, data_dir), 10)
 
 
 def unmatched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +156,13 @@ def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_series(spark: SparkSession, data_dir: str, measure: str = "ac_current_rms") -> DataFrame:
-    """Flat ``[t, v]`` points of one measure's series from the profiles."""
-    return C.measure_series(P.profile_phases(_profiles(spark, data_dir)), measure)
+    """Flat time and value points of one measure over all profiled sessions."""
+    return C.readings_to_points(_readings(spark, data_dir), [measure]).drop("measure")
 
 
 def previous_value(spark: SparkSession, data_dir: str, measure: str = "ac_current_rms") -> DataFrame:
     """Points of one measure paired with the preceding value of their series."""
-    points = C.measure_series(P.profile_phases(_profiles(spark, data_dir)), measure)
-    return C.previous_value(points)
+    return C.previous_value(measure_series(spark, data_dir, measure))
 
 
 def relative_change_anomalies(spark: SparkSession, data_dir: str, margin: float = 0.25,
@@ -180,12 +173,8 @@ def relative_change_anomalies(spark: SparkSession, data_dir: str, margin: float
 
 def union_measures(spark: SparkSession, data_dir: str, margin: float = 0.2) -> DataFrame:
     """Each measure's anomalies at ``margin``, labelled and stacked."""
-    phases = P.profile_phases(_profiles(spark, data_dir))
-    per_measure = {
-        m: C.relative_change_anomalies(C.previous_value(C.measure_series(phases, m)), margin)
-        for m in ("temperature", "ac_current_rms", "ac_voltage_rms")
-    }
-    return C.union_measures(per_measure)
+    paired = C.previous_value(C.readings_to_points(_readings(spark, data_dir)), C.SERIES_KEYS)
+    return C.relative_change_anomalies(paired, margin).select(*CHANGE_COLUMNS)
 
 
 def big_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +194,7 @@ def change_counts_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_rate_by_charger_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of compared readings that were big changes, per charger, phase and measure."""
-    points = C.all_measure_points(P.profile_phases(_profiles(spark, data_dir)))
+    points = C.readings_to_points(_readings(spark, data_dir))
     paired = C.previous_value(points, C.SERIES_KEYS)
     return G.change_rate_by_charger_phase(paired, DEFAULT_MARGIN)
 
@@ -215,7 +204,7 @@ def change_rate_by_charger_phase(spark: SparkSession, data_dir: str) -> DataFram
 
 def avg_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean session time per charger over profiled sessions."""
-    return G.avg_session_time(_profiles(spark, data_dir))
+    return G.avg_session_time(P.profiled_sessions(_readings(spark, data_dir)))
 
 
 def _published_profiles(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -255,7 +244,7 @@ def approx_distinct_users_per_charger(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_session_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median, 90th and 99th percentile of session time per charger."""
-    return G.approx_session_time_quantiles(_profiles(spark, data_dir))
+    return G.approx_session_time_quantiles(P.profiled_sessions(_readings(spark, data_dir)))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

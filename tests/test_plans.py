@@ -32,6 +32,31 @@ def test_no_python_and_no_nested_loops(spark, name):
         assert bad not in plan, f"{name} plan contains {bad}"
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "measure_series",
+        "previous_value",
+        "relative_change_anomalies",
+        "union_measures",
+        "change_rate_by_charger_phase",
+        "readings_per_session",
+        "phase_imbalance",
+        "top_sessions_by_max_temperature",
+        "avg_session_time",
+        "approx_session_time_quantiles",
+    ],
+)
+def test_flat_jobs_build_no_series(spark, name):
+    plan = physical_plan(getattr(jobs, name)(spark, support.data_dir("sf0.001")))
+    assert "collect_list" not in plan and plan.count("Scan parquet") > 0
+
+
+def test_merging_phases_reads_status_once(spark):
+    plan = jobs.merge_phases(spark, support.data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(array(charger_timestamp") == 3
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = jobs.session_status_join(spark, support.data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
