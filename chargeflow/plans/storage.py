@@ -1,37 +1,50 @@
-"""Writing and reading the tables that jobs publish (parquet folders)."""
+"""Writing and reading the tables that jobs publish.
+
+A published table is a folder of versions (``<table>/batch=<time>``), each a
+parquet table of its own.  A new version is written whole beside the older
+ones, and readers take the latest finished one: a write that fails leaves the
+table as it was, and results that still read an earlier version keep working.
+Earlier versions stay until the folder's owner removes them.
+"""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the table at ``path``, replacing it, and read it back.
+def new_version() -> int:
+    """Number of a version written now, greater than those written before."""
+    return time.time_ns()
 
-    Reading the written table back cuts the lineage: later steps scan the
-    stored rows instead of recomputing the plan that produced them.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and read it back.
 
-def append(df: DataFrame, path: str) -> None:
-    """Append ``df``'s rows to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+    Reading the written rows back cuts the lineage: later steps scan them
+    instead of recomputing the plan that produced them.
+    """
+    version = f"{path.rstrip('/')}/batch={new_version()}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest finished version of the table at ``path``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch=*/_SUCCESS")
+    finished = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or ()
+    versions = [mark.getPath().getParent().toString() for mark in finished]
+    if not versions:
+        raise FileNotFoundError(f"nothing has been published to {path} yet")
+    return spark.read.parquet(max(versions))
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared folder.
 
-    Used before a table is replaced by rows computed from it, so the write does
-    not read the files it is replacing.
+    Used where a result feeds several steps, or is added to a table that it was
+    computed from.
     """
     from chargeflow.session import shared_dir
 

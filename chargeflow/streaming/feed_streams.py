@@ -21,6 +21,7 @@ from chargeflow.plans.storage import materialize
 from chargeflow.schemas import FEED_SCHEMA, SESSION_SCHEMA, STATUS_SCHEMA
 from chargeflow.sources import json_lines
 from chargeflow.streaming import sinks
+from chargeflow.streaming.status_streams import FILES_PER_TRIGGER
 
 SESSION_COLUMNS = tuple(f.name for f in SESSION_SCHEMA.fields)
 STATUS_COLUMNS = tuple(f.name for f in STATUS_SCHEMA.fields)
@@ -69,7 +70,7 @@ def read_status_table(spark: SparkSession, path: str) -> DataFrame:
     return landed.unionByName(fed.select(*STATUS_COLUMNS))
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Feed lines landing as parquet files (``source_file``, ``line_no``, ``line``)."""
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
