@@ -232,3 +232,20 @@ def unmatched_readings(
         "server_timestamp",
         F.size("charger_phases").alias("n_phases"),
     ).withColumn("n_phases", F.when(F.col("n_phases") >= 0, F.col("n_phases")).cast("int"))
+
+
+def covered_reports(
+    sessions: DataFrame, reports: DataFrame, flag: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Each report id once, with a boolean column ``flag``: whether a session covers it."""
+    intervals = sessions.select("charger_id", "start_time", "end_time").distinct()
+    s = _bucketed_sessions(intervals, reports, bucket_seconds)
+    r = reports.withColumn("_bucket", time_bucket(F.col("charger_timestamp"), bucket_seconds))
+    cond = (
+        r["charger_id"].eqNullSafe(s["charger_id"])
+        & (r["_bucket"] == s["_bucket"])
+        & r["charger_timestamp"].between(s["start_time"], s["end_time"])
+    )
+    marked = r.join(s, cond, "left").select(*[r[c] for c in reports.columns], s["start_time"].isNotNull().alias(flag))
+    # Copies of a report and further sessions that cover it give equal rows.
+    return marked.dropDuplicates(["id"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
@@ -11,6 +11,9 @@ from chargeflow.schemas import MEASURES
 # Standard deviations from a charger phase's mean that make a reading an outlier.
 DEFAULT_Z = 3.0
 
+# Median delay, in seconds either way, beyond which a charger's clock is wrong.
+CLOCK_TOLERANCE_SECONDS = 600
+
 
 def reading_gaps(
     reports: DataFrame, threshold_seconds: int, bucket_seconds: int = DEFAULT_SERIES_BUCKET_SECONDS
@@ -143,3 +146,47 @@ def charger_health(
         F.coalesce("n_jumps", F.lit(0)).cast("long").alias("n_jumps"),
         (F.col("n_jumps") / F.col("n_compared")).alias("jump_rate"),
     )
+
+
+def correct_charger_clocks(status: DataFrame, tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS) -> DataFrame:
+    """Every status row with its charger's ``clock_offset`` and its ``corrected_timestamp``.
+
+    The offset is the exact (lower) median of the whole seconds from reading to
+    arrival, each report id counted once: a few late uploads do not move it, a wrong
+    clock does.  Reading times are shifted by the offset only where it exceeds
+    ``tolerance_seconds`` either way.  The median comes from counts per delay, so a
+    busy charger's reports are never gathered.
+    """
+    delay = F.unix_seconds("server_timestamp") - F.col("charger_timestamp")
+    delays = status.select("id", "charger_id", delay.alias("delay")).where(F.col("delay").isNotNull()).dropDuplicates(["id"])
+    counts = delays.groupBy("charger_id", "delay").agg(F.count(F.lit(1)).alias("n"))
+    charger = Window.partitionBy("charger_id")
+    up_to = F.sum("n").over(charger.orderBy("delay"))
+    middle = counts.withColumn("reached", up_to * 2 >= F.sum("n").over(charger)).where("reached")
+    offsets = middle.groupBy(F.col("charger_id").alias("_charger")).agg(F.min("delay").alias("clock_offset"))
+    wrong = F.abs("clock_offset") > tolerance_seconds
+    shift = F.when(wrong, F.col("clock_offset")).otherwise(0)
+    joined = status.join(offsets, F.col("charger_id").eqNullSafe(F.col("_charger")), "left").drop("_charger")
+    return joined.withColumn("corrected_timestamp", F.col("charger_timestamp") + shift)
+
+
+def temperature_against_load(status: DataFrame) -> DataFrame:
+    """Each charger phase's mean temperature beside the usual one at the same currents.
+
+    The usual temperature at a current is the mean over all chargers' readings at
+    exactly that current; ``expected_temperature`` is its mean over the phase's own
+    readings.  Each report id counts once.  Readings are summed per charger, phase and
+    current before anything is joined.
+    """
+    measured = F.filter("charger_phases", lambda p: p["temperature"].isNotNull() & p["ac_current_rms"].isNotNull())
+    reports = status.select("id", "charger_id", measured.alias("phases")).where(F.size("phases") > 0).dropDuplicates(["id"])
+    readings = reports.select("charger_id", F.inline("phases").alias("phase_id", *MEASURES))
+    loads = readings.groupBy("charger_id", "phase_id", "ac_current_rms").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total")
+    )
+    usual = loads.groupBy("ac_current_rms").agg((F.sum("total") / F.sum("n")).alias("usual"))
+    return loads.join(usual, "ac_current_rms").groupBy("charger_id", "phase_id").agg(
+        F.sum("n").alias("n_readings"),
+        (F.sum("total") / F.sum("n")).alias("avg_temperature"),
+        (F.sum(F.col("usual") * F.col("n")) / F.sum("n")).alias("expected_temperature"),
+    )

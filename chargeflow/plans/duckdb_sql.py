@@ -940,9 +940,140 @@ LEFT JOIN outliers o ON b.charger_id IS NOT DISTINCT FROM o.charger_id
 LEFT JOIN jumps j ON b.charger_id IS NOT DISTINCT FROM j.charger_id
 """
 
+SESSION_ENERGY_PER_PHASE = (
+    "WITH"
+    + _MATCHED
+    + """,
+seconds AS (
+  SELECT id, charger_id, energy, start_time, end_time, phase_id, charger_timestamp AS t,
+         avg(ac_current_rms::DOUBLE * ac_voltage_rms) AS p
+  FROM readings GROUP BY ALL
+),
+steps AS (
+  SELECT *, lag(t) OVER w AS t0, lag(p) OVER w AS p0, lead(t) OVER w AS t1
+  FROM seconds WHERE p IS NOT NULL
+  WINDOW w AS (PARTITION BY id, charger_id, energy, start_time, end_time, phase_id ORDER BY t)
+),
+delivered AS (
+  SELECT id, charger_id, energy, start_time, end_time, phase_id,
+         sum(CASE WHEN t0 IS NULL THEN (t - start_time) * p ELSE (t - t0) * (p + p0) / 2 END
+             + CASE WHEN t1 IS NULL THEN (end_time - t) * p ELSE 0 END) / 3600 AS phase_energy
+  FROM steps GROUP BY ALL
+  UNION ALL
+  SELECT id, charger_id, energy, start_time, end_time, phase_id, NULL
+  FROM seconds GROUP BY ALL HAVING count(p) = 0
+),
+summed AS (
+  SELECT *, sum(phase_energy) OVER (PARTITION BY id, charger_id, energy, start_time, end_time) AS session_energy
+  FROM delivered
+)
+SELECT *, energy / NULLIF(session_energy, 0) AS reported_ratio FROM summed
+"""
+)
+
+_REPORTS = """
+reports AS (
+  SELECT id, any_value(charger_id) AS charger_id, any_value(charger_timestamp) AS t,
+         any_value(server_timestamp) AS server_timestamp, any_value(charger_phases) AS phases
+  FROM charger_status GROUP BY id
+),
+elements AS (SELECT id, charger_id, t, unnest(phases) AS e FROM reports)"""
+
+NETWORK_LOAD_CURVE = (
+    "WITH"
+    + _REPORTS
+    + """,
+phase_power AS (
+  SELECT id, charger_id, t, e.id AS phase_id, avg(e.ac_current_rms::DOUBLE * e.ac_voltage_rms) AS p
+  FROM elements WHERE e.ac_current_rms IS NOT NULL AND e.ac_voltage_rms IS NOT NULL GROUP BY ALL
+),
+report_power AS (SELECT id, charger_id, t, sum(p) AS p FROM phase_power GROUP BY id, charger_id, t),
+seconds AS (SELECT charger_id, t, avg(p) AS p FROM report_power GROUP BY charger_id, t),
+spans AS (
+  SELECT *, lag(t) OVER (PARTITION BY charger_id ORDER BY t) AS t0,
+         lag(p) OVER (PARTITION BY charger_id ORDER BY t) AS p0 FROM seconds
+),
+windows AS (
+  SELECT *, unnest(range(t0 - t0 % 900, t, 900)) AS window_start FROM spans WHERE t - t0 <= 3600
+),
+parts AS (
+  SELECT *, greatest(t0, window_start) AS a, least(t, window_start + 900) AS b FROM windows
+),
+energies AS (
+  SELECT window_start, charger_id,
+         sum((b - a) * ((p0 + (p - p0) * (a - t0) / (t - t0)) + (p0 + (p - p0) * (b - t0) / (t - t0))) / 2) AS energy
+  FROM parts GROUP BY ALL
+)
+SELECT window_start, sum(energy) / 900 AS avg_power, count(*) FILTER (WHERE energy > 0) AS n_chargers
+FROM energies GROUP BY window_start
+"""
+)
+
+UNRECORDED_CHARGING = (
+    "WITH"
+    + _REPORTS
+    + """,
+marked AS (
+  SELECT charger_id, t, id, list_max([e.ac_current_rms FOR e IN phases]) AS current,
+         EXISTS (SELECT 1 FROM charge_sessions s WHERE s.charger_id IS NOT DISTINCT FROM r.charger_id
+                 AND r.t >= s.start_time AND r.t <= s.end_time) AS recorded
+  FROM reports r
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE recorded) OVER (PARTITION BY charger_id ORDER BY t) AS n_recorded FROM marked
+),
+charging AS (
+  SELECT *, lag(t) OVER w AS before, lag(n_recorded) OVER w AS recorded_before
+  FROM numbered WHERE NOT recorded AND current > 0
+  WINDOW w AS (PARTITION BY charger_id ORDER BY t, id)
+),
+stretches AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR t - before > 3600 OR n_recorded > recorded_before)
+            OVER (PARTITION BY charger_id ORDER BY t, id) AS stretch
+  FROM charging
+)
+SELECT charger_id, min(t) AS stretch_start, max(t) AS stretch_end, count(*) AS n_reports, max(current) AS max_current
+FROM stretches GROUP BY charger_id, stretch
+"""
+)
+
+CORRECT_CHARGER_CLOCKS = (
+    "WITH"
+    + _REPORTS
+    + """,
+offsets AS (
+  SELECT charger_id, quantile_disc(floor(epoch_us(server_timestamp) / 1000000)::BIGINT - t, 0.5) AS clock_offset
+  FROM reports GROUP BY charger_id
+)
+SELECT s.*, o.clock_offset,
+       s.charger_timestamp + CASE WHEN abs(o.clock_offset) > 600 THEN o.clock_offset ELSE 0 END AS corrected_timestamp
+FROM charger_status s LEFT JOIN offsets o ON s.charger_id IS NOT DISTINCT FROM o.charger_id
+"""
+)
+
+TEMPERATURE_AGAINST_LOAD = (
+    "WITH"
+    + _REPORTS
+    + """,
+readings AS (
+  SELECT charger_id, e.id AS phase_id, e.temperature AS temperature,
+         avg(e.temperature) OVER (PARTITION BY e.ac_current_rms) AS usual
+  FROM elements WHERE e.temperature IS NOT NULL AND e.ac_current_rms IS NOT NULL
+)
+SELECT charger_id, phase_id, count(*) AS n_readings, avg(temperature) AS avg_temperature,
+       avg(usual) AS expected_temperature
+FROM readings GROUP BY charger_id, phase_id
+"""
+)
+
 BY_QUERY.update(
     {
         "charger_health": CHARGER_HEALTH,
+        "session_energy_per_phase": SESSION_ENERGY_PER_PHASE,
+        "network_load_curve": NETWORK_LOAD_CURVE,
+        "unrecorded_charging": UNRECORDED_CHARGING,
+        "correct_charger_clocks": CORRECT_CHARGER_CLOCKS,
+        "temperature_against_load": TEMPERATURE_AGAINST_LOAD,
         "scan_sessions_json": SCAN_SESSIONS_JSON,
         "scan_status_json": SCAN_STATUS_JSON,
         "session_feed_quarantine": SESSION_FEED_QUARANTINE,

@@ -16,9 +16,11 @@ from chargeflow.operators import chargers as G
 from chargeflow.operators import matching as M
 from chargeflow.operators import models as ML
 from chargeflow.operators import overlap as O
+from chargeflow.operators import power as W
 from chargeflow.operators import profiles as P
 from chargeflow.operators import quality as Q
 from chargeflow.operators import telemetry as T
+from chargeflow.operators import unrecorded as U
 from chargeflow.plans.storage import publish
 from chargeflow.schemas import CHANGE_COLUMNS, DEFAULT_MARGIN, SESSION_KEYS
 from chargeflow.session import input_tag, work_path
@@ -326,3 +328,31 @@ def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def charger_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per charger: reports, outages, late uploads, clock-ahead reports, outliers and jump rate."""
     return T.charger_health(Q.dedup_status_reports(_status(spark, data_dir)))
+
+
+def correct_charger_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status rows with reading times corrected where the charger's clock runs wrong."""
+    return T.correct_charger_clocks(_status(spark, data_dir))
+
+
+def temperature_against_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charger phases' temperature beside what is usual at their currents, to find hot connectors."""
+    return T.temperature_against_load(_status(spark, data_dir))
+
+
+# --- power and energy ------------------------------------------------------------
+
+
+def session_energy_per_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per session and phase from current and voltage, to check the reported energy."""
+    return W.session_energy_per_phase(_readings(spark, data_dir))
+
+
+def network_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power drawn by all chargers together in every quarter hour."""
+    return W.network_load_curve(_status(spark, data_dir))
+
+
+def unrecorded_charging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of charging outside every closed session."""
+    return U.unrecorded_charging(*_inputs(spark, data_dir))

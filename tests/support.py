@@ -69,6 +69,15 @@ def spark_rows(df) -> list:
     return canonical(df.collect())
 
 
+def same_rows(left, right) -> bool:
+    """Whether canonical rows agree, floats up to one unit of their ninth digit."""
+    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
+        return len(left) == len(right) and all(map(same_rows, left, right))
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1.1e-8)
+    return left == right
+
+
 def diff_summary(left: list, right: list, limit: int = 5) -> str:
     from collections import Counter
 
