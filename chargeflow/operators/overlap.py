@@ -63,58 +63,50 @@ def overlapping_sessions(
     )
 
 
-def _two_level_prefix(df: DataFrame, part: str, chunk: str, order, value: str, agg, out: str) -> DataFrame:
-    """Prefix aggregate of ``value`` over rows *before* each row of ``part``.
+def _number_runs(intervals: DataFrame, within: list[str], begin: str, end: str, out: str) -> DataFrame:
+    """Number the runs of overlapping intervals: one opens where all earlier ones have ended."""
+    order = Window.partitionBy(*within).orderBy(begin, end)
+    ended = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = intervals.withColumn("_opens", F.when(ended >= F.col(begin), 0).otherwise(1))
+    return opened.withColumn(out, F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")
 
-    Rows are windowed per ``(part, chunk)`` and a small one-row-per-chunk
-    table carries each chunk's total into the later chunks, so one busy
-    ``part`` is spread over many tasks.  ``agg`` is ``F.max`` or ``F.sum``.
-    """
-    within = Window.partitionBy(part, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(part, chunk)
-    ranked = (
-        df.withColumn("_in", agg(value).over(within))
-        .withColumn("_chunk_total", agg(value).over(whole))
-        .withColumn("_is_head", F.row_number().over(Window.partitionBy(part, chunk).orderBy(*order)) == 1)
+
+def _runs_in_chunks(sessions: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Candidates with the chunk they start in (``_chunk``) and their run there (``_run``)."""
+    cands = overlap_candidates(sessions).withColumn("_chunk", time_bucket(F.col("start_time"), chunk_seconds))
+    return _number_runs(cands, ["charger_id", "_chunk"], "start_time", "end_time", "_run")
+
+
+def _merged_runs(members: DataFrame) -> DataFrame:
+    """Every run of every chunk with the group (id, start, end) that it belongs to."""
+    runs = members.groupBy("charger_id", "_chunk", "_run").agg(
+        F.min("start_time").alias("_begin"), F.max("end_time").alias("_end"), F.min("id").alias("_least")
     )
-    before = Window.partitionBy(part).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranked.where("_is_head")
-        .select(part, chunk, agg("_chunk_total").over(before).alias("_before"))
+    group = Window.partitionBy("charger_id", "_group")
+    return _number_runs(runs, ["charger_id"], "_begin", "_end", "_group").select(
+        "charger_id",
+        "_chunk",
+        "_run",
+        F.min("_least").over(group).alias("group_id"),
+        F.min("_begin").over(group).alias("group_start"),
+        F.max("_end").over(group).alias("group_end"),
     )
-    joined = ranked.join(carried, [part, chunk], "left")
-    if agg is F.sum:
-        combined = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_in"), F.col("_before"))
-    return joined.withColumn(out, combined).drop("_in", "_chunk_total", "_is_head", "_before")
 
 
 def overlap_groups(sessions: DataFrame, chunk_seconds: int = DEFAULT_SCAN_CHUNK_SECONDS) -> DataFrame:
     """Connected groups of overlapping intervals per charger.
 
-    Sorted by start, an interval opens a new group when it starts after every
-    earlier interval of the charger has ended; group numbers are the running
-    count of such openings.  Both running values are prefix scans computed in
-    day-sized chunks, then each group's smallest id, earliest start, latest end
-    and distinct id count are attached to its members.
+    Intervals are merged into runs within day-sized chunks first, then the few runs
+    of a charger across chunks, so a busy charger is spread over many tasks.  Each
+    interval gets its group's smallest id, earliest start, latest end and number of
+    distinct ids.
     """
-    order = [F.col("start_time"), F.col("end_time"), F.col("id")]
-    cands = overlap_candidates(sessions).withColumn("_chunk", time_bucket(F.col("start_time"), chunk_seconds))
-    with_end = _two_level_prefix(cands, "charger_id", "_chunk", order, "end_time", F.max, "_prior_end")
-    opened = with_end.withColumn(
-        "_opens", F.when(F.col("_prior_end").isNull() | (F.col("start_time") > F.col("_prior_end")), 1).otherwise(0)
-    )
-    numbered = _two_level_prefix(opened, "charger_id", "_chunk", order, "_opens", F.sum, "_before_opens")
-    numbered = numbered.withColumn("_group", F.col("_before_opens") + F.col("_opens"))
-    stats = numbered.groupBy("charger_id", "_group").agg(
-        F.min("id").alias("group_id"),
-        F.min("start_time").alias("group_start"),
-        F.max("end_time").alias("group_end"),
-        F.count_distinct("id").alias("group_size"),
-    )
-    return numbered.join(stats, ["charger_id", "_group"]).select(
-        *CANDIDATE_COLUMNS, "group_id", "group_start", "group_end", F.col("group_size").cast("long")
+    members = _runs_in_chunks(sessions, chunk_seconds)
+    grouped = members.join(_merged_runs(members), ["charger_id", "_chunk", "_run"])
+    # Groups of a charger don't overlap: each has a start of its own.
+    sizes = grouped.groupBy("charger_id", "group_start").agg(F.count_distinct("id").alias("group_size"))
+    return grouped.join(sizes, ["charger_id", "group_start"]).select(
+        *CANDIDATE_COLUMNS, "group_id", "group_start", "group_end", "group_size"
     )
 
 
@@ -125,9 +117,8 @@ def charger_occupancy_by_day(sessions: DataFrame, chunk_seconds: int = DEFAULT_S
     over the days it touches and the day shares are summed; overlapping
     sessions are counted once.  ``occupancy`` is the share of the day.
     """
-    groups = overlap_groups(sessions, chunk_seconds).select(
-        "charger_id", "group_id", "group_start", "group_end"
-    ).distinct()
+    runs = _merged_runs(_runs_in_chunks(sessions, chunk_seconds))
+    groups = runs.select("charger_id", "group_id", "group_start", "group_end").distinct()
     first_day = time_bucket(F.col("group_start"), 86400)
     last_day = time_bucket(F.col("group_end"), 86400)
     spread = groups.withColumn("_day", F.explode(F.sequence(first_day, last_day)))

@@ -124,6 +124,32 @@ def flatten_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Session phases whose profile was added, changed or removed between two profile tables.
+
+    Phases are matched by the profile keys and ``phase_id`` (NULLs equal), so a session
+    with corrected energy or bounds is removed under its old key and added under its new
+    one.  A phase has changed when any of its series differs.  ``points_before`` and
+    ``points_after`` are series lengths, 0 where the phase is absent.
+    """
+    series = F.struct(*MEASURES)
+    absent = F.lit(None)
+    both = (
+        flatten_profiles(before)
+        .select(*PHASE_KEYS, series.alias("old"), absent.alias("new"))
+        .unionByName(flatten_profiles(after).select(*PHASE_KEYS, absent.alias("old"), series.alias("new")))
+    )
+    paired = both.groupBy(*PHASE_KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("old", "new")])
+
+    def points(side: str) -> Column:
+        return F.when(F.col(side).isNull(), 0).otherwise(F.size(f"{side}.{MEASURES[0]}"))
+
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *PHASE_KEYS, change.alias("change"), points("old").alias("points_before"), points("new").alias("points_after")
+    )
+
+
 def profile_lookup(profiles: DataFrame, session_id: int, phase_id: int, statistic: str) -> DataFrame:
     """One statistic of one phase for one session id, as a double.
 

@@ -89,26 +89,32 @@ def status_validation(status: DataFrame) -> DataFrame:
     ``repeated_report`` (more than one row with the id) and ``clock_ahead``
     (charger time after server time, in whole epoch seconds).
     """
-    per_id = status.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("charger_id").alias("charger_id"),
-        F.first("charger_timestamp").alias("charger_timestamp"),
-        F.first("server_timestamp").alias("server_timestamp"),
-        F.first("charger_phases").alias("charger_phases"),
-    )
     phases = F.col("charger_phases")
     phase_ids = F.transform(phases, lambda p: p["id"])
     any_null_measure = F.exists(
         phases, lambda p: p[MEASURES[0]].isNull() | p[MEASURES[1]].isNull() | p[MEASURES[2]].isNull()
     )
-    issues = _issue_list(
-        _issue(phases.isNull(), "null_phases"),
-        _issue(F.size(phases) == 0, "empty_phases"),
-        _issue(F.size(F.array_distinct(phase_ids)) < F.size(phase_ids), "repeated_phase"),
-        _issue(F.coalesce(any_null_measure, F.lit(False)), "null_measure"),
-        _issue(F.col("copies") > 1, "repeated_report"),
-        _issue(F.col("charger_timestamp") > F.unix_seconds(F.col("server_timestamp")), "clock_ahead"),
+    # Faults that a single row shows are found before the shuffle, which then carries no phases.
+    row_issues = F.filter(
+        F.array(
+            _issue(phases.isNull(), "null_phases"),
+            _issue(F.size(phases) == 0, "empty_phases"),
+            _issue(F.size(F.array_distinct(phase_ids)) < F.size(phase_ids), "repeated_phase"),
+            _issue(F.coalesce(any_null_measure, F.lit(False)), "null_measure"),
+            _issue(F.col("charger_timestamp") > F.unix_seconds(F.col("server_timestamp")), "clock_ahead"),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    per_id = (
+        status.select("id", "charger_id", "charger_timestamp", row_issues.alias("row_issues"))
+        .groupBy("id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            *[F.first(c).alias(c) for c in ("charger_id", "charger_timestamp", "row_issues")],
+        )
     )
+    repeated = F.when(F.col("copies") > 1, F.array(F.lit("repeated_report"))).otherwise(F.array().cast("array<string>"))
+    issues = F.array_sort(F.concat("row_issues", repeated))
     out = per_id.select(
         "id", "charger_id", "charger_timestamp", F.col("copies").cast("long"), issues.alias("issues")
     )

@@ -971,6 +971,21 @@ SELECT *, energy / NULLIF(session_energy, 0) AS reported_ratio FROM summed
 """
 )
 
+PROFILE_CHANGES_AFTER_FEED = f"""
+WITH before AS ({SESSION_PROFILES}), after AS ({REFRESH_PROFILES_AFTER_FEED})
+SELECT coalesce(b.id, a.id) AS id, coalesce(b.charger_id, a.charger_id) AS charger_id,
+       coalesce(b.energy, a.energy) AS energy, coalesce(b.start_time, a.start_time) AS start_time,
+       coalesce(b.end_time, a.end_time) AS end_time, coalesce(b.phase_id, a.phase_id) AS phase_id,
+       CASE WHEN b.start_time IS NULL THEN 'added' WHEN a.start_time IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(len(b.temperature), 0) AS points_before, coalesce(len(a.temperature), 0) AS points_after
+FROM before b FULL JOIN after a
+  ON b.id IS NOT DISTINCT FROM a.id AND b.charger_id IS NOT DISTINCT FROM a.charger_id
+ AND b.energy IS NOT DISTINCT FROM a.energy AND b.start_time = a.start_time AND b.end_time = a.end_time
+ AND b.phase_id IS NOT DISTINCT FROM a.phase_id
+WHERE b.temperature IS DISTINCT FROM a.temperature OR b.ac_current_rms IS DISTINCT FROM a.ac_current_rms
+   OR b.ac_voltage_rms IS DISTINCT FROM a.ac_voltage_rms
+"""
+
 _REPORTS = """
 reports AS (
   SELECT id, any_value(charger_id) AS charger_id, any_value(charger_timestamp) AS t,
@@ -1070,6 +1085,7 @@ BY_QUERY.update(
     {
         "charger_health": CHARGER_HEALTH,
         "session_energy_per_phase": SESSION_ENERGY_PER_PHASE,
+        "profile_changes_after_feed": PROFILE_CHANGES_AFTER_FEED,
         "network_load_curve": NETWORK_LOAD_CURVE,
         "unrecorded_charging": UNRECORDED_CHARGING,
         "correct_charger_clocks": CORRECT_CHARGER_CLOCKS,
