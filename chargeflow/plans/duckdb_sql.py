@@ -885,6 +885,11 @@ FROM paired
 WHERE previous_value IS NOT NULL AND abs(1.0 - previous_value::DOUBLE / NULLIF(value, 0)::DOUBLE) > 0.1
 """
 
+STREAM_READING_CHANGES_WATERMARK = STREAM_READING_CHANGES.replace(
+    "FROM charger_status",
+    "FROM (FROM charger_status WHERE epoch_us(server_timestamp) - charger_timestamp * 1000000 <= 7200000000)",
+)
+
 CHARGER_HEALTH = """
 WITH r AS (
   SELECT id, any_value(charger_id) AS charger_id, any_value(charger_timestamp) AS ts,
@@ -1104,6 +1109,7 @@ BY_QUERY.update(
         "stream_charger_window_stats": STREAM_CHARGER_WINDOW_STATS,
         "stream_charger_latest_status": STREAM_CHARGER_LATEST_STATUS,
         "stream_reading_changes": STREAM_READING_CHANGES,
+        "stream_reading_changes_watermark": STREAM_READING_CHANGES_WATERMARK,
         "reading_changes": STREAM_READING_CHANGES,
     }
 )

@@ -1,5 +1,6 @@
 """Streams over made-up status files equal the batch jobs, across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,8 @@ from chargeflow.operators import changes as C
 from chargeflow.operators import profiles as P
 from chargeflow.operators import quality as Q
 from chargeflow.operators import telemetry as T
+from chargeflow.schemas import STATUS_SCHEMA
+from chargeflow.streaming import bounded_changes as BC
 from chargeflow.streaming import profile_stream as PS
 from chargeflow.streaming import status_streams as SS
 from tests import support
@@ -129,3 +132,22 @@ def test_watermark_drops_reports_older_than_the_bound(spark):
     rows = {r.window_start: r for r in SS.read_window_stats_watermark(spark, paths["sink"]).collect()}
     assert rows[0].n_readings == 15 and rows[0].max_temperature == 34
     assert rows[900].n_readings == 5
+
+
+def test_bounded_changes_do_not_depend_on_batches(spark):
+    # (id, reading time, delay, current); reports arrive at reading time plus delay.
+    reports = [(1, 0, 1, 10), (2, 60, 90, 20), (3, 100, 1, 20), (4, 110, 101, 99), (5, 300, 1, 30), (5, 300, 1, 30), (6, 500, 1, 10)]
+    rows = [(i, 10, [(1, 5, current, 230)], t, dt.datetime.fromtimestamp(t + delay, dt.timezone.utc)) for i, t, delay, current in reports]
+    rows.sort(key=lambda r: r[4])
+    results = []
+    for cuts in ([0, 7], [0, 2, 3, 5, 7]):
+        root = tempfile.mkdtemp(prefix="chargeflow-stream-")
+        for a, b in zip(cuts, cuts[1:]):
+            spark.createDataFrame(rows[a:b], STATUS_SCHEMA).write.parquet(f"{root}/landing/chunk={a}")
+            query = BC.run_bounded_changes(spark, f"{root}/landing/*", f"{root}/out", f"{root}/checkpoint", lateness=100)
+            query.awaitTermination()
+            assert query.exception() is None
+        results.append([(r.id, r.value, r.previous_value) for r in BC.read_bounded_changes(spark, f"{root}/out").orderBy("id").collect()])
+        assert spark.read.parquet(f"{root}/out/open").where(f"batch = {len(cuts) - 2}").count() == 1
+    # Report 4 is late: neither a jump nor a previous value.
+    assert results == [[(2, 20, 10), (5, 30, 20), (6, 10, 30)]] * 2
