@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from chargeflow.llm.tables import row_key, stored, unused
 
 MIN_DOCS = 10
+
+# A line with at least one in BUSY_LINES of all occurrences is looked up in SHARES
+# tasks instead of one.  No more than BUSY_LINES lines can be that frequent.
+BUSY_LINES = 1000
+SHARES = 200
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -44,9 +50,14 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, doc_id: str = "doc
     ordered = lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "position")
     per_doc = ordered.groupBy("h1", "h2", "doc").agg(F.collect_list("position").alias("positions"))
     frequent = per_doc.groupBy("h1", "h2").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    shares = F.when(F.col("n_docs") * BUSY_LINES >= lines.count(), SHARES).otherwise(1)
+    frequent = frequent.select("h1", "h2", shares.alias("shares"))
+    busy = F.broadcast(frequent.where(F.col("shares") > 1))
+    dealt = per_doc.join(busy, ["h1", "h2"], "left").withColumn("share", F.pmod("doc", F.coalesce("shares", F.lit(1))))
+    wanted = frequent.select("h1", "h2", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"))
     bit = F.expr("shiftleft(1L, position % 64)")
     return (
-        per_doc.join(frequent, ["h1", "h2"], "left_semi")
+        dealt.join(wanted, ["h1", "h2", "share"], "left_semi")
         .select("doc", F.explode("positions").alias("position"))
         .groupBy("doc", F.expr("position div 64").alias("word"))
         .agg(F.bit_or(bit).alias("bits"))

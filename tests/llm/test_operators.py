@@ -145,3 +145,13 @@ def test_empty_tables(spark):
     assert packing.pack_documents(docs, path, 2).isEmpty()
     assert page_wrappers.extract_text(docs.selectExpr("text AS url", "text AS html")).isEmpty()
     assert decontamination.mark_leaks(docs, docs.withColumnRenamed("doc_id", "item_id")).isEmpty()
+
+
+def test_rare_and_busy_shared_lines_both_go(spark):
+    """One line in all documents, many in exactly ten or nine of them."""
+    rows = [(i, f"all\nten {i // 10}\nnine {i // 9}\nown {i}\nALL ") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {i: (f"nine {i // 9}\nown {i}", 3) for i in range(900)}
+    kept = line_dedup.drop_repeated_lines(docs.where("doc_id < 9")).collect()
+    assert all(r.n_dropped == 0 for r in kept)
