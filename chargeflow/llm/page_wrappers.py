@@ -1,7 +1,10 @@
 """Main text of web pages by wrappers learnt from each host's own pages.
 
+Pages of a host that mark their article by the same kind of element are one
+layout, and each layout has its own wrapper.
+
 A page is a stream of text slots, each named by the elements around it.  The
-streams of one host are aligned one after another into a regular expression
+streams of one layout are aligned one after another into a regular expression
 without unions: a slot that some pages lack becomes optional, a run that recurs
 becomes a repeated group, and differing texts are what the slots hold.  The
 wrapper then tells which slots are the article, and every page is read by it.
@@ -12,8 +15,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -54,6 +58,7 @@ _NOISE_WORDS = frozenset(
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_STEPS = (frozenset(["article"]), frozenset(["main"]), frozenset("content entry post story text".split()))
+NO_MARK = len(_ARTICLE_STEPS)  # the layout of pages without such an element
 
 
 def slots(page: str | None) -> Iterator[tuple[str, str]]:
@@ -159,13 +164,23 @@ def article_slots(wrapper: list) -> list[str]:
     an article element count if there are any, else those in a main element,
     else those in an element marked as content, else all.
     """
-    paths = list(dict.fromkeys(slot for group, _ in wrapper for slot in group))
-    clean = {path: steps for path in paths if not _noise(steps := [set(x.split(".")) for x in path.split("/")])}
-    for names in _ARTICLE_STEPS:
-        inside = [path for path, steps in clean.items() if any(names & step for step in steps)]
-        if inside:
-            return inside
-    return list(clean)
+    paths = list(dict.fromkeys(slot for group, *_ in wrapper for slot in group))
+    kind = layout(paths)
+    return [path for path in paths if (marks := _marks(path)) is not None and (kind == NO_MARK or kind in marks)]
+
+
+def layout(paths: Iterable[str]) -> int:
+    """Which kind of element marks the article of a page with these slots."""
+    return min((kind for path in paths for kind in _marks(path) or ()), default=NO_MARK)
+
+
+@lru_cache(1 << 16)
+def _marks(path: str) -> frozenset[int] | None:
+    """Kinds of article elements around a slot; None in menus, notices and the like."""
+    steps = [set(step.split(".")) for step in path.split("/")]
+    if _noise(steps):
+        return None
+    return frozenset(kind for kind, names in enumerate(_ARTICLE_STEPS) if any(names & step for step in steps))
 
 
 def _noise(steps: list[set[str]]) -> bool:
@@ -178,42 +193,47 @@ def _noise(steps: list[set[str]]) -> bool:
 
 
 def learn_wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """One row per host: ``wrapper`` as JSON and its ``article`` slots.
+    """One row per host: ``article``, the article slots of each layout, as JSON.
 
     Each task aligns its own pages first, so a host with very many pages sends
-    one wrapper per batch, not its pages.
+    one wrapper per layout and batch, not its pages.
     """
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wrappers: dict[str, list] = {}
+            wrappers: dict[tuple[str, int], list] = {}
             known = set()
             for name, text in zip(batch.column(0), batch.column(1)):
-                name, groups = name.as_py(), fold([path for path, _ in slots(text.as_py())])
+                stream = [path for path, _ in slots(text.as_py())]
+                name, groups = (name.as_py(), layout(stream)), fold(stream)
                 key = (name, tuple(groups))
                 if key not in known:
                     known.add(key)
                     own = [[g, False] for g in groups]
                     wrappers[name] = _settled(align(wrappers[name], own)) if name in wrappers else own
+            hosts, layouts = zip(*wrappers) if wrappers else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(wrappers.keys(), pa.string()), pa.array(map(json.dumps, wrappers.values()), pa.string())],
-                ["host", "wrapper"],
+                [pa.array(hosts, pa.string()), pa.array(layouts, pa.int32()), pa.array(map(json.dumps, wrappers.values()), pa.string())],
+                ["host", "layout", "wrapper"],
             )
 
     def across(rows: pd.DataFrame) -> pd.DataFrame:
-        first, *rest = map(json.loads, sorted(set(rows["wrapper"]), key=lambda w: (-len(w), w)))
-        for other in rest:
-            first = _settled(align(first, other))
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [json.dumps(first)], "article": [article_slots(first)]})
+        article = {}
+        for kind, own in rows.groupby("layout")["wrapper"]:
+            first, *rest = map(json.loads, sorted(set(own), key=lambda w: (-len(w), w)))
+            for other in rest:
+                first = _settled(align(first, other))
+            article[int(kind)] = article_slots(first)
+        return pd.DataFrame({"host": rows["host"][:1], "article": [json.dumps(article)]})
 
-    partial = pages.select(F.coalesce(host, F.lit("")), page).mapInArrow(within, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(across, "host string, wrapper string, article array<string>")
+    partial = pages.select(F.coalesce(host, F.lit("")), page).mapInArrow(within, "host string, layout int, wrapper string")
+    return partial.groupBy("host").applyInPandas(across, "host string, article string")
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
     """Add ``text``, the article of each whole page, one line per block.
 
-    Pages without a host (null or odd addresses) share one wrapper.  A null or
+    Pages without a host (null or odd addresses) are read like those of one host.  A null or
     empty page, and one without an article, has an empty text.  Every row is
     kept, repeated rows too; a column already called ``text`` is replaced.
     """
@@ -231,8 +251,10 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
             for name, paths, source in zip(batch.column(host_name), batch.column(article_name), batch.column(page)):
                 name = name.as_py()
                 if name not in article:
-                    article[name] = frozenset(paths.as_py() or ())
-                texts.append("\n".join(block for path, block in slots(source.as_py()) if path in article[name]))
+                    article[name] = {int(k): frozenset(v) for k, v in json.loads(paths.as_py() or "{}").items()}
+                blocks = list(slots(source.as_py()))
+                own = article[name].get(layout(path for path, _ in blocks), ())
+                texts.append("\n".join(block for path, block in blocks if path in own))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, text])
 
     return joined.mapInArrow(read, T.StructType([*kept, T.StructField(text, T.StringType())]))

@@ -125,6 +125,13 @@ def test_page_texts(spark):
     assert found == sorted([*((k, f"text {k}") for k in range(6)), (0, "text 0"), (6, ""), (7, "")])
 
 
+def test_each_layout_of_a_host_has_its_article(spark):
+    layouts = ["<article><p>{}</article>", "<main><p>{}</main>", "<div class=content><p>{}</div>", "<div><p>{}</div>"]
+    rows = [(k, "http://h.example.com", f"<nav>menu</nav>{layouts[k % 4].format(f'text {k}')}<footer>f</footer>") for k in range(12)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in page_wrappers.extract_text(pages).collect()} == {k: f"text {k}" for k in range(12)}
+
+
 def test_toxicity_learns_from_labels(spark):
     # Invented insults: the labels alone tell that "gromf..." is one.
     texts = [f"plain words {k} " + ("gromf" + "abcdefgh"[k % 8] if k % 4 == 0 else "fine") for k in range(400)]
