@@ -6,8 +6,10 @@ layout, and each layout has its own wrapper.
 A page is a stream of text slots, each named by the elements around it.  The
 streams of one layout are aligned one after another into a regular expression
 without unions: a slot that some pages lack becomes optional, a run that recurs
-becomes a repeated group, and differing texts are what the slots hold.  The
-wrapper then tells which slots are the article, and every page is read by it.
+becomes a repeated group.  Texts are aligned with their slots: one that most pages
+have in the same place belongs to the template, differing ones are content.  Every
+page is then matched to its wrapper, and what is content there and stands in no
+menu, notice or the like is the article.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +32,10 @@ from pyspark.sql import types as T
 from chargeflow.llm.tables import unused
 
 LONGEST_GROUP = 6  # slots in a repeated group
+TEMPLATE_SHARE = 0.5  # of the pages with a slot; a text on more of them is template
+LEAST_PAGES = 3  # with a slot, to tell template from content
+# Texts on fewer of a batch's pages are not passed on, so counts are low by at most this share.
+RARE_SHARE = 0.02
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -113,9 +121,15 @@ def fold(stream: list[str]) -> list[tuple[str, ...]]:
 
     Every item is a group: of one slot, or of the slots that recur together.
     """
-    groups = [(slot,) for slot in stream]
+    return _fold(stream)[0]
+
+
+def _fold(stream: list[str]) -> tuple[list[tuple[str, ...]], list[int]]:
+    """The groups, and how many slots of the stream each one stands for."""
+    groups, lengths = [(slot,) for slot in stream], [1] * len(stream)
     for size in range(1, LONGEST_GROUP + 1):
         folded: list[tuple[str, ...]] = []
+        counts: list[int] = []
         k = 0
         while k < len(groups):
             run = groups[k : k + size]
@@ -124,41 +138,89 @@ def fold(stream: list[str]) -> list[tuple[str, ...]]:
                 after += size
             if after > k + size:
                 folded.append(tuple(slot for group in run for slot in group))
+                counts.append(sum(lengths[k:after]))
                 k = after
             else:
                 folded.append(groups[k])
+                counts.append(lengths[k])
                 k += 1
-        groups = folded
-    return groups
+        groups, lengths = folded, counts
+    return groups, lengths
 
 
 def align(left: list, right: list) -> list:
-    """Merge two wrappers: lists of [group, optional].
+    """Merge two wrappers: lists of [group, optional], or of [group, optional,
+    pages, texts] with the number of pages that have each text there.
 
     Groups that both have keep their place; any other becomes optional.
     """
     merged = []
-    matcher = SequenceMatcher(None, [tuple(g) for g, _ in left], [tuple(g) for g, _ in right], autojunk=False)
+    matcher = SequenceMatcher(None, [tuple(x[0]) for x in left], [tuple(x[0]) for x in right], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += [[x[0], x[1] or y[1]] for x, y in zip(left[a:b], right[c:d])]
+            merged += [[x[0], x[1] or y[1], *_added(x[2:], y[2:])] for x, y in zip(left[a:b], right[c:d])]
         else:
-            merged += [[x[0], True] for x in left[a:b] + right[c:d]]
+            merged += [[x[0], True, *x[2:]] for x in left[a:b] + right[c:d]]
     return merged
 
 
+def _added(left: list, right: list) -> list:
+    """[pages, texts] of both, in the left one's table; nothing if they are not counted."""
+    if not left:
+        return []
+    texts = left[1]
+    for text, count in right[1].items():
+        texts[text] = texts.get(text, 0) + count
+    return [left[0] + right[0], texts]
+
+
 def _settled(wrapper: list) -> list:
     """Neighbouring optional groups of the same slots are one group."""
     kept = []
-    for group, optional in wrapper:
+    for group, optional, *counts in wrapper:
         if kept and optional and kept[-1][1] and set(group) <= set(kept[-1][0]):
+            kept[-1][2:] = _added(kept[-1][2:], counts)
             continue
-        kept.append([list(group), optional])
+        kept.append([list(group), optional, *counts])
     return kept
 
 
+def _text_key(path: str, text: str) -> str:
+    return blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _template(wrapper: list) -> list:
+    """[group, template texts] of a wrapper with counted texts."""
+    return [
+        [group, [text for text, n in texts.items() if pages >= LEAST_PAGES and n > TEMPLATE_SHARE * pages]]
+        for group, _, pages, texts in wrapper
+    ]
+
+
+def read_article(blocks: list[tuple[str, str]], template: list, article: frozenset[str]) -> list[str]:
+    """The texts of a page that its wrapper holds to be content of the article.
+
+    Each group of the page is matched to the next one of the wrapper that has its
+    slots.  A page of which nothing would stay is a copy of others, and its texts
+    are no template.
+    """
+    groups, lengths = _fold([path for path, _ in blocks])
+    content, start, place = [], 0, 0
+    for group, length in zip(groups, lengths):
+        own, start = blocks[start : start + length], start + length
+        if article.isdisjoint(group):
+            continue
+        order = (*range(place, len(template)), *range(place))
+        found = next((k for k in order if template[k][0].issuperset(group)), None)
+        fixed = ()
+        if found is not None:
+            place, fixed = found, template[found][1]
+        content += [text for path, text in own if path in article and not (fixed and _text_key(path, text) in fixed)]
+    return content or [text for path, text in blocks if path in article]
+
+
 def article_slots(wrapper: list) -> list[str]:
-    """The wrapper's slots that hold the article.
+    """The wrapper's slots that can hold the article.
 
     Slots in menus, notices, forms and the like are out.  Of the rest, those in
     an article element count if there are any, else those in a main element,
@@ -193,7 +255,8 @@ def _noise(steps: list[set[str]]) -> bool:
 
 
 def learn_wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """One row per host: ``article``, the article slots of each layout, as JSON.
+    """One row per host: ``wrappers`` as JSON, by layout: the groups with their
+    template texts, and the slots that can hold the article.
 
     Each task aligns its own pages first, so a host with very many pages sends
     one wrapper per layout and batch, not its pages.
@@ -201,16 +264,30 @@ def learn_wrappers(pages: DataFrame, host: str = "host", page: str = "html") ->
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wrappers: dict[tuple[str, int], list] = {}
+            shapes: dict[tuple, list] = {}
             known = set()
-            for name, text in zip(batch.column(0), batch.column(1)):
-                stream = [path for path, _ in slots(text.as_py())]
-                name, groups = (name.as_py(), layout(stream)), fold(stream)
-                key = (name, tuple(groups))
-                if key not in known:
-                    known.add(key)
-                    own = [[g, False] for g in groups]
-                    wrappers[name] = _settled(align(wrappers[name], own)) if name in wrappers else own
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                blocks = list(slots(text.as_py()))
+                page_key = (name, hash(tuple(blocks)))
+                if page_key in known:  # copies of a page do not make its texts a template
+                    continue
+                known.add(page_key)
+                stream = [path for path, _ in blocks]
+                groups, lengths = _fold(stream)
+                shape = shapes.setdefault((name, layout(stream), tuple(groups)), [0, [Counter() for _ in groups]])
+                shape[0] += 1
+                start = 0
+                for texts, length in zip(shape[1], lengths):
+                    texts.update({_text_key(*block) for block in blocks[start : start + length]})
+                    start += length
+            wrappers: dict[tuple[str, int], list] = {}
+            for (name, kind, groups), (n, texts) in shapes.items():
+                own = [[g, False, n, t] for g, t in zip(groups, texts)]
+                key = (name, kind)
+                wrappers[key] = _settled(align(wrappers[key], own)) if key in wrappers else own
+            for wrapper in wrappers.values():
+                for entry in wrapper:
+                    entry[3] = {text: n for text, n in entry[3].items() if n >= RARE_SHARE * entry[2]}
             hosts, layouts = zip(*wrappers) if wrappers else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(layouts, pa.int32()), pa.array(map(json.dumps, wrappers.values()), pa.string())],
@@ -218,16 +295,16 @@ def learn_wrappers(pages: DataFrame, host: str = "host", page: str = "html") ->
             )
 
     def across(rows: pd.DataFrame) -> pd.DataFrame:
-        article = {}
+        wrappers = {}
         for kind, own in rows.groupby("layout")["wrapper"]:
-            first, *rest = map(json.loads, sorted(set(own), key=lambda w: (-len(w), w)))
+            first, *rest = map(json.loads, sorted(own, key=lambda w: (-len(w), w)))
             for other in rest:
                 first = _settled(align(first, other))
-            article[int(kind)] = article_slots(first)
-        return pd.DataFrame({"host": rows["host"][:1], "article": [json.dumps(article)]})
+            wrappers[int(kind)] = [_template(first), article_slots(first)]
+        return pd.DataFrame({"host": rows["host"][:1], "wrappers": [json.dumps(wrappers)]})
 
     partial = pages.select(F.coalesce(host, F.lit("")), page).mapInArrow(within, "host string, layout int, wrapper string")
-    return partial.groupBy("host").applyInPandas(across, "host string, article string")
+    return partial.groupBy("host").applyInPandas(across, "host string, wrappers string")
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
@@ -240,21 +317,24 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     kept = [f for f in pages.schema.fields if f.name != text]
     names = [f.name for f in kept]
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    host_name, article_name = unused(pages, "host"), unused(pages, "article")
+    host_name, wrappers_name = unused(pages, "host"), unused(pages, "wrappers")
     hosted = pages.select(host.alias("host"), F.col(page).alias("html"))
-    wrappers = learn_wrappers(hosted).select(F.col("host").alias(host_name), F.col("article").alias(article_name))
+    wrappers = learn_wrappers(hosted).select(F.col("host").alias(host_name), F.col("wrappers").alias(wrappers_name))
     joined = pages.select(*(F.col(f"`{n}`") for n in names), host.alias(host_name)).join(wrappers, host_name, "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, article = [], {}
-            for name, paths, source in zip(batch.column(host_name), batch.column(article_name), batch.column(page)):
+            texts, known = [], {}
+            for name, wrappers, source in zip(batch.column(host_name), batch.column(wrappers_name), batch.column(page)):
                 name = name.as_py()
-                if name not in article:
-                    article[name] = {int(k): frozenset(v) for k, v in json.loads(paths.as_py() or "{}").items()}
+                if name not in known:
+                    known[name] = {
+                        int(kind): ([(frozenset(group), frozenset(fixed)) for group, fixed in template], frozenset(article))
+                        for kind, (template, article) in json.loads(wrappers.as_py() or "{}").items()
+                    }
                 blocks = list(slots(source.as_py()))
-                own = article[name].get(layout(path for path, _ in blocks), ())
-                texts.append("\n".join(block for path, block in blocks if path in own))
+                own = known[name].get(layout(path for path, _ in blocks))
+                texts.append("\n".join(read_article(blocks, *own)) if own else "")
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, text])
 
     return joined.mapInArrow(read, T.StructType([*kept, T.StructField(text, T.StringType())]))

@@ -132,6 +132,17 @@ def test_each_layout_of_a_host_has_its_article(spark):
     assert {r.page_id: r.text for r in page_wrappers.extract_text(pages).collect()} == {k: f"text {k}" for k in range(12)}
 
 
+def test_texts_that_most_pages_share_are_template(spark):
+    page = "<div class=c1><p>Home</p><p>Contact</p></div><div class=c2><h1>Title {0}</h1><p>Text {0}</p><p>Ask us</p></div><div class=c7>Buy now</div>"
+    rows = [(k, "http://h.example.com", page.format(k)) for k in range(8)] + [(8, "http://one.example.com", page.format(8))]
+    rows += [(k, "http://copies.example.com", "<p>One text</p>") for k in range(9, 14)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.extract_text(pages).collect()}
+    assert [found[k] for k in range(8)] == [f"Title {k}\nText {k}" for k in range(8)]
+    assert found[8] == "Home\nContact\nTitle 8\nText 8\nAsk us\nBuy now"  # nothing to compare it with
+    assert {found[k] for k in range(9, 14)} == {"One text"}
+
+
 def test_toxicity_learns_from_labels(spark):
     # Invented insults: the labels alone tell that "gromf..." is one.
     texts = [f"plain words {k} " + ("gromf" + "abcdefgh"[k % 8] if k % 4 == 0 else "fine") for k in range(400)]
