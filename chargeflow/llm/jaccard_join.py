@@ -28,8 +28,6 @@ LEAST_PERCENT = 80
 BLOCK_SETS = 512  # sets on each side of a matrix block
 BLOCK_SHINGLES = 4096
 
-_KEPT_BYTES = 6  # of a shingle's hash
-
 
 def _set_id(shingles: np.ndarray) -> int:
     """Hash of a whole set; 0 is the empty one."""
@@ -39,16 +37,13 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _pack(hashes: np.ndarray) -> bytes:
-    """Leading bytes of sorted hashes, byte by byte: the first ones repeat and
-    compress well."""
-    return np.ascontiguousarray(hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T[:_KEPT_BYTES]).tobytes()
+    """Sorted hashes byte by byte: the leading ones repeat and compress well."""
+    return np.ascontiguousarray(hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(_KEPT_BYTES, -1)
-    whole = np.zeros((planes.shape[1], 8), np.uint8)
-    whole[:, 8 - _KEPT_BYTES :] = planes.T
-    return whole.view(">u8").reshape(-1).astype(np.uint64)
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(">u8").reshape(-1).astype(np.uint64)
 
 
 def _least_shared(size, percent: int):

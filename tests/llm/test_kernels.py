@@ -89,6 +89,12 @@ def test_overlaps_equal_the_counted_ones(monkeypatch):
         assert found[i, j] == (100 * shared >= 60 * (len(a) + len(b) - shared))
 
 
+def test_packed_shingles_keep_every_bit():
+    hashes = np.array([0, 1, 2**16 + 1, 2**63 + 5, 2**64 - 1], np.uint64)
+    once = jaccard_join._unpack(jaccard_join._pack(hashes))
+    assert once.tolist() == jaccard_join._unpack(jaccard_join._pack(once)).tolist() == hashes.tolist()
+
+
 def test_likeness_follows_the_edit():
     rng = random.Random(6)
     text = " ".join(str(rng.random()) for _ in range(400))
