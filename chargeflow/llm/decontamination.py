@@ -4,6 +4,8 @@ Benchmark texts and documents are turned into templates: numbers, units and name
 become typed placeholders, other words stay.  Windows of template words are
 hash-joined, and the matches of one alignment are checked for consistent slots: a
 value of the question must stand for one value of the document throughout.
+Questions without a telling window, such as short ones and sums, are found as they
+are written.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,13 @@ LEAST_SHARE = 0.5  # of a question's windows
 PASS_CHARS = 32_000_000
 MOST_WORDS = 400_000  # remembered at once
 
-_TOKEN = re.compile(r"\d[\d.,:/]*|[^\W\d_]+(?:['’][^\W\d_]+)?|[%$€£°]")
+# Scripts without spaces between words: each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_LETTER = rf"[^\W\d_{_UNSPACED}]"
+_TOKEN = re.compile(rf"\d[\d.,:/]*|{_LETTER}+(?:['’]{_LETTER}+)?|[%$€£°{_UNSPACED}]")
+# As written, signs of calculation count too.
+_SIGNS = r"%$€£°+*/=<>^×÷−√∫∑\-"
+_WRITTEN = re.compile(rf"\d+(?:[.,:/]\d+)*|{_LETTER}+|[{_SIGNS}{_UNSPACED}]")
 _SENTENCE = re.compile(r"[.!?:\n]\W*\Z|\A\W*\Z")
 UNITS = frozenset(
     "% $ € £ ° mm cm km kg mg ml kb mb gb tb mph kph kw kwh mile miles meter meters metre metres inch inches foot feet yard yards"
@@ -48,6 +57,61 @@ LEAK = T.ArrayType(
 _UNKNOWN, _NUMBER, _UNIT, _NAME, _FIRST_WORD = range(5)
 
 
+@lru_cache(4096)
+def _as_written(text: str) -> re.Pattern:
+    """Finds a text's words, numbers and signs in their order, however they are
+    spaced and punctuated.
+
+    Fewer than ``LEAST_WORDS`` of them have to be a sentence or line of their own.
+    """
+    tokens = _WRITTEN.findall(text)
+    between = rf"[^\w{_SIGNS}]*"
+    whole = between.join(map(re.escape, tokens))
+    if len(tokens) < LEAST_WORDS:
+        return re.compile(rf"(?:\A|[.!?:;\n。！？：；])[^\w{_SIGNS}]*{whole}[^\w{_SIGNS}.!?;\n。！？；]*(?:\Z|[.!?;\n。！？；](?!\d))", re.I)
+    before = rf"(?<!{_LETTER})(?<!\d)(?<!\d[.,:/])" if tokens[0][0].isalnum() else ""
+    after = rf"(?!{_LETTER}|[.,:/]?\d)" if tokens[-1][-1].isalnum() else ""
+    return re.compile(before + whole + after, re.I)
+
+
+class Literals(dict):
+    """Word numbers by written form, for questions that are found as written."""
+
+    def __init__(self, items: list[tuple[int, str, list[str]]]):
+        super().__init__()
+        self.words = {w: k for k, w in enumerate(sorted({self._plain(w) for *_, written in items for w in written}), 1)}
+        self.at: dict[int, dict[int, list]] = {}
+        for number, text, written in items:
+            width = min(WINDOW, len(written))
+            start = np.fromiter(map(self.__getitem__, written[:width]), np.uint64, width)
+            self.at.setdefault(width, {}).setdefault(int(window_hashes(start, width)[0]), []).append((number, text))
+        self.known = {width: np.array(sorted(found), np.uint64) for width, found in self.at.items()}
+
+    @staticmethod
+    def _plain(written: str) -> str:
+        return written.lower().rstrip(".,:/").replace("’", "'")
+
+    def __missing__(self, written: str) -> int:
+        if len(self) > MOST_WORDS:
+            self.clear()
+        self[written] = number = self.words.get(self._plain(written), 0)
+        return number
+
+    def found(self, text: str, written: list[str]) -> list[int]:
+        """Numbers of the questions that ``text`` holds."""
+        words = np.fromiter(map(self.__getitem__, written), np.uint64, len(written))
+        other = np.concatenate([[0], np.cumsum(words == 0)])
+        numbers = []
+        for width, known in self.known.items():
+            if len(words) < width:
+                continue
+            places = np.flatnonzero(other[width:] == other[:-width])
+            if len(places):
+                hits = np.intersect1d(window_hashes(words, width)[places], known)
+                numbers += [n for value in hits.tolist() for n, asked in self.at[width][value] if _as_written(asked).search(text)]
+        return numbers
+
+
 class Templates(dict):
     """Template word numbers by written form, for the words of a benchmark."""
 
@@ -64,6 +128,8 @@ class Templates(dict):
                 for value, place in zip(hashes.tolist(), places.tolist()):
                     found[width, value].add((number, place))
                     self.windows[number] += 1
+        written_only = [(n, items[n][1], written) for n, (_, written) in enumerate(self.items) if written and not self.windows[n]]
+        self.literals = Literals(written_only) if written_only else None
         self.at: dict[int, dict[int, list]] = {}
         for (width, value), places in found.items():
             self.at.setdefault(width, {})[value] = sorted(places)
@@ -129,10 +195,11 @@ class Templates(dict):
             if slots is not None:
                 share[number] |= {at for at, _ in windows}
                 changed[number] = changed.get(number, False) or slots
+        shares = {n: len(at) / self.windows[n] for n, at in share.items() if len(at) >= LEAST_SHARE * self.windows[n]}
+        if self.literals is not None:
+            shares.update(dict.fromkeys(self.literals.found(text or "", written), 1.0))
         return [
-            {"item_id": self.items[n][0], "share": len(at) / self.windows[n], "changed_slots": changed[n]}
-            for n, at in sorted(share.items())
-            if len(at) >= LEAST_SHARE * self.windows[n]
+            {"item_id": self.items[n][0], "share": part, "changed_slots": changed.get(n, False)} for n, part in sorted(shares.items())
         ]
 
     def _slots(self, number: int, shift: int, windows: set, written: list[str]) -> bool | None:
@@ -152,8 +219,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", leaks:
 
     An item counts if at least half of its template windows are found with
     consistent slots; ``changed_slots`` tells that numbers, units or names differ.
-    Items with fewer than ``LEAST_WORDS`` plain words in a row are too short to
-    be told from chance and never match.  Null and empty texts hold none.  Every
+    Items with no window of ``LEAST_WORDS`` plain words count where all their
+    words, numbers and signs stand as written; the shortest only as a sentence or
+    line of their own.  Null and empty texts hold none.  Every
     row is kept; a column already called ``leaks`` is replaced.
 
     The benchmark goes to every task in passes of at most ``PASS_CHARS``, so its

@@ -143,6 +143,24 @@ def test_questions_are_found_with_other_values(text, found):
     assert [(x["item_id"], x["changed_slots"]) for x in Templates([(7, QUESTION), (8, None)]).leaks(text)] == found
 
 
+@pytest.mark.parametrize(
+    "question, text, found",
+    [
+        ("Who painted the Mona Lisa?", "Quiz: who painted the  Mona Lisa? Leonardo.", True),
+        ("Who painted the Mona Lisa?", "Who painted the Mona?", False),
+        ("12 * 7 + 3 = ?", "Sum: 12*7 + 3 = 87", True),
+        ("12 * 7 + 3 = ?", "12, 7, 3 and 12 * 7 - 3 = 81", False),
+        ("What is love?", "They asked. What is love? Nobody knew.", True),
+        ("What is love?", "I know what is love and what is not", False),
+        ("山有多高？", "问题：山有多高？很高。", True),
+        ("世界上最高的山是什么？", "请问世界上最高的山是什么？谢谢", True),
+        ("Paris, Lyon, Nice, Metz, Brest, Nantes, Lille, Tours, Dijon", "In Paris, Lyon, Nice, Metz, Brest, Nantes, Lille, Tours, Dijon.", True),
+    ],
+)
+def test_questions_without_a_telling_window_are_found_as_written(question, text, found):
+    assert bool(Templates([(1, question), (2, QUESTION)]).leaks(text)) == found
+
+
 def test_a_value_must_stand_for_one_value():
     question = "add 5 apples to the other 5 apples and then count what is in the basket"
     templates = Templates([(1, question)])
