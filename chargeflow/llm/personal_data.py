@@ -31,8 +31,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word with a digit or an at sign may be an identifier.
-CANDIDATE = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
+# A word with a digit or an at sign may be an identifier, and so may up to eight
+# neighbouring groups of digits, with blanks, brackets and hyphens between them.
+_DIGITS = r"\(?[0-9][0-9()-]*+"
+CANDIDATE = (
+    rf"(?<!\S)(?:{_DIGITS}(?:\x20(?:-\x20)?{_DIGITS}(?=[.,;:!?]*+(?:\s|\z))){{1,7}}+"
+    r"|(?=[^\s0-9@]*+[0-9@])\S++)"
+)
 
 _SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 

@@ -83,6 +83,14 @@ def test_patterns_take_in_unseen_identifiers(spark):
     assert not any(learnt.values())
 
 
+def test_learnt_numbers_are_whole(spark):
+    # Made-up phone numbers.
+    texts = [f"note contact phone: +1 555 000 00{k} thanks" for k in range(10, 20)] + ["note contact phone: (555) 123-4567, thanks"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    learnt = {r.doc_id: [(s.kind, s.value) for s in r.learnt] for r in personal_data.find_personal_data(docs).collect()}
+    assert learnt[10] == [("phone", "(555) 123-4567")]
+
+
 def test_row_wise_operators_keep_every_row(docs, spark):
     folder = os.environ["TOKENIZER_DIR"]
     benchmark = spark.createDataFrame([(1, " ".join(["plain"] + ["words"] * 3 + TEXTS[7].split()[:20])), (2, None)], "item_id int, text string")
