@@ -5,8 +5,8 @@ entities.  The two words before an entity are its lexical pattern.  Patterns and
 the identifier-like words found behind them form a graph: a pattern is trusted
 for a kind if most of the distinct words behind it are of that kind, and a word
 takes the kind of a trusted pattern.  Kinds compete, so a pattern such as "of
-the", behind which anything stands, is never trusted.  After a few rounds the
-words taken in are reported wherever they occur.
+the", behind which anything stands, is never trusted.  Once a round takes in no new
+word, those taken in are reported wherever they occur.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from chargeflow.llm.tables import row_key, stored
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 LEAST_SEEDS = 5  # distinct entities behind a trusted pattern
 LEAST_SHARE = 0.7  # of the distinct words behind it
 CONTEXT_CHARS = 80
@@ -107,13 +106,12 @@ def _kinds_of_words(found: DataFrame) -> DataFrame:
     )
     # Copies of a document add nothing: each word counts once behind a pattern.
     edges = stored(seeds.union(others).where("pattern != ''").distinct(), "pii-graph")
-    taken = None
-    for _ in range(ROUNDS):
-        labelled = edges
-        if taken is not None:
-            labelled = edges.join(taken.withColumnRenamed("kind", "new"), "value", "left").select(
-                "value", "pattern", F.coalesce("kind", "new").alias("kind")
-            )
+    # A word keeps its kind, so trust only grows and the rounds come to an end.
+    taken, n_taken = edges.where("false").select("value", "kind"), 0
+    while True:
+        labelled = edges.join(taken.withColumnRenamed("kind", "new"), "value", "left").select(
+            "value", "pattern", F.coalesce("kind", "new").alias("kind")
+        )
         counts = labelled.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         trusted = (
             counts.groupBy("pattern")
@@ -121,14 +119,18 @@ def _kinds_of_words(found: DataFrame) -> DataFrame:
             .where((F.col("top.n") >= LEAST_SEEDS) & (F.col("top.n") >= LEAST_SHARE * F.col("total")))
             .select("pattern", F.col("top.kind").alias("new"), (F.col("top.n") / F.col("total")).alias("share"))
         )
-        taken = (
+        new = (
             edges.where("kind IS NULL")
+            .join(taken, "value", "left_anti")
             .join(trusted, "pattern")
             .groupBy("value")
             .agg(F.max(F.struct("share", "new")).alias("best"))
             .select("value", F.col("best.new").alias("kind"))
         )
-    return taken
+        taken = stored(taken.union(new), "pii-words")
+        n_before, n_taken = n_taken, taken.count()
+        if n_taken == n_before:
+            return taken
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

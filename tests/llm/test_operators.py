@@ -91,6 +91,19 @@ def test_learnt_numbers_are_whole(spark):
     assert learnt[10] == [("phone", "(555) 123-4567")]
 
 
+def test_identifiers_are_reached_over_long_chains_of_patterns(spark):
+    # Made-up identifiers: each step's patterns stand before five known ones and two new ones.
+    known, texts = [f"me{k}@example.com" for k in range(5)], []
+    for step in "abcde":
+        new = [f"{step}{k}" for k in range(6)]
+        for k, name in enumerate("xyz"):
+            texts += [f"so {step}{step} {name}{name}: {word} end" for word in known[:5] + new[2 * k : 2 * k + 2]]
+        known = new
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    learnt = {s.value for r in personal_data.find_personal_data(docs).collect() for s in r.learnt}
+    assert learnt == {f"{step}{k}" for step in "abcde" for k in range(6)}
+
+
 def test_row_wise_operators_keep_every_row(docs, spark):
     folder = os.environ["TOKENIZER_DIR"]
     benchmark = spark.createDataFrame([(1, " ".join(["plain"] + ["words"] * 3 + TEXTS[7].split()[:20])), (2, None)], "item_id int, text string")
