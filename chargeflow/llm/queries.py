@@ -18,6 +18,7 @@ from chargeflow.llm import (
     packing,
     page_wrappers,
     personal_data,
+    quality,
     secret_scan,
     token_counts,
     toxicity,
@@ -25,6 +26,7 @@ from chargeflow.llm import (
 from chargeflow.sources.tables import table_path
 
 CONTEXT_TOKENS = 1024
+LEAST_QUALITY = 0.3
 PACKED_VOCABULARY, PACKED_END_ID = "word_bpe_49k.json", 2
 COUNTED_VOCABULARY = "byte_bpe_50k.json"
 
@@ -93,6 +95,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; rows marked ``held_out`` were not learnt from."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = quality.train(docs, read(spark, folder, "labels").where(~held_out()))
+    scored = quality.score_quality(docs, model, score="score")
+    good = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", good)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document, as counts, a digest and spans."""
     found = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "secrets")

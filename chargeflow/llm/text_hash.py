@@ -15,6 +15,8 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
+# 0: white space, 1: punctuation, 2: letters, digits and all that is not ASCII.
+_KIND = np.array([0 if b in WHITE_SPACE else 2 if b > 127 or chr(b).isalnum() else 1 for b in range(256)], np.int8)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -80,6 +82,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 
+def token_hashes(text: bytes) -> np.ndarray:
+    """Like ``word_hashes``, but runs of punctuation are tokens of their own."""
+    found = []
+    for chunk in _chunks(text):
+        data = np.frombuffer(chunk, np.uint8)
+        kinds = _KIND[data]
+        edges = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+        inside = kinds[edges[:-1]] > 0
+        found.append(range_hashes(data, edges[:-1][inside], edges[1:][inside]))
+    return found[0] if len(found) == 1 else np.concatenate(found)
+
+
 def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` neighbouring items."""
     count = len(items) - width + 1
