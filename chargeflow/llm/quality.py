@@ -2,7 +2,7 @@
 
 A text's features are the distinct single tokens and pairs of neighbouring tokens,
 hashed into a fixed number of places; tokens are words as written and runs of
-punctuation, and all pairs of equal tokens are one feature.  Weights are learnt from labelled texts, one after another, by
+punctuation.  Pairs of equal tokens are one feature, by their share.  Weights are learnt from labelled texts, one after another, by
 follow-the-regularised-leader updates, which leave most weights at zero.  A score
 is the sum of the weights at a text's places.
 """
@@ -24,7 +24,7 @@ from chargeflow.llm.text_hash import token_hashes, window_hashes
 # smallest hashes of their ids; it is learnt in one task, which holds their features.
 SAMPLE_DOCS = 20_000
 PLACES = 1 << 18
-PASSES = 4
+LESSONS = 60_000  # texts to learn from in all, few ones several times over
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,9 @@ def features(text: str | None) -> np.ndarray:
     """Sorted places of the tokens and token pairs that a text has."""
     tokens = token_hashes((text or "").encode("utf-8", "replace"))
     pairs = window_hashes(tokens, 2)
-    pairs[tokens[1:] == tokens[:-1]] = 0
+    equal = tokens[1:] == tokens[:-1]
+    if equal.any():
+        pairs[equal] = int(np.log2(len(equal) / equal.sum()))  # 0: over half, 1: over a quarter, ...
     return np.unique(np.concatenate([tokens, pairs]) % np.uint64(PLACES)).astype(np.int32)
 
 
@@ -71,10 +73,10 @@ class FollowTheLeader:
         self.seen[at] = grown
 
 
-def fit(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
-    """Weights learnt from (places, label) in the order given, several times over."""
+def fit(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """Weights learnt from (places, label) in the order given, 3 to 20 times over."""
     learner = FollowTheLeader(PLACES + 1)
-    for _ in range(passes):
+    for _ in range(min(20, max(3, LESSONS // max(1, len(examples))))):
         for places, label in examples:
             learner.learn(np.append(places, PLACES), label)
     return learner.weights().astype(np.float32)
