@@ -55,7 +55,7 @@ class FollowTheLeader:
     evidence a place needs before it gets a weight, ``ridge`` how small weights stay.
     """
 
-    def __init__(self, places: int, rate=0.2, smoothing=1.0, lasso=1.0, ridge=1.0):
+    def __init__(self, places: int, rate=1.0, smoothing=1.0, lasso=1.0, ridge=1.0):
         self.rate, self.smoothing, self.lasso, self.ridge = rate, smoothing, lasso, ridge
         self.lean, self.seen = np.zeros(places), np.zeros(places)
 
