@@ -2,8 +2,8 @@
 
 Each function takes a ``SparkSession`` and the folder, reads the inputs with
 their declared schemas and returns the job's result as a DataFrame.  Jobs that
-publish tables write them below the session's shared folder
-(``spark.checkpoint.dir``), replacing earlier runs.
+publish tables keep them below the session's shared folder
+(``spark.checkpoint.dir``); running a job again replaces its tables' rows.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from chargeflow.operators import profiles as P
 from chargeflow.operators import quality as Q
 from chargeflow.operators import telemetry as T
 from chargeflow.operators import unrecorded as U
-from chargeflow.plans.storage import publish
+from chargeflow.plans.storage import publish, write_once
 from chargeflow.schemas import CHANGE_COLUMNS, DEFAULT_MARGIN, SESSION_KEYS
-from chargeflow.session import input_tag, work_path
+from chargeflow.session import fresh_work_path, input_tag, work_path
 from chargeflow.sources import read_sessions, read_status, table_path
 
 
@@ -209,13 +209,13 @@ def avg_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.avg_session_time(P.profiled_sessions(_readings(spark, data_dir)))
 
 
-def _published_profiles(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return publish(_profiles(spark, data_dir), work_path(spark, "tables", input_tag(data_dir), job, "session_profiles"))
+def _stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_once(_profiles(spark, data_dir), fresh_work_path(spark, "profiles"))
 
 
 def charger_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per charger: profiles, their average session time and their big changes."""
-    profiles = _published_profiles(spark, data_dir, "charger_briefing")
+    profiles = _stored_profiles(spark, data_dir)
     return G.charger_briefing(profiles, C.big_changes_report(profiles))
 
 
@@ -317,7 +317,7 @@ def session_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of profiled sessions by their per-phase statistics."""
-    return ML.profile_clusters(_published_profiles(spark, data_dir, "profile_clusters"))
+    return ML.profile_clusters(_stored_profiles(spark, data_dir))
 
 
 def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 import tempfile
 import uuid
 
@@ -80,13 +83,13 @@ def input_tag(data_dir: str) -> str:
     The same input always maps to the same folder (so a rerun replaces its
     tables) and different inputs never share one.
     """
-    import hashlib
-    import os
-    import re
+    return folder_tag(data_dir if "://" in data_dir else os.path.abspath(data_dir))
 
-    absolute = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    readable = re.sub(r"[^A-Za-z0-9_.-]", "_", absolute.rstrip("/").rsplit("/", 1)[-1]) or "root"
-    return f"{readable}-{hashlib.sha1(absolute.encode()).hexdigest()[:10]}"
+
+def folder_tag(folder: str) -> str:
+    """A name for a folder, readable and of its own: letters, digits and underscores."""
+    readable = re.sub(r"\W", "_", folder.rstrip("/").rsplit("/", 1)[-1], flags=re.ASCII) or "root"
+    return f"{readable}_{hashlib.sha1(folder.encode()).hexdigest()[:10]}".lower()
 
 
 def fresh_work_path(spark: SparkSession, name: str) -> str:

@@ -1,12 +1,12 @@
-"""Streams that apply the raw feeds to partitioned session and status tables.
-
-Tables updated from a stream are partitioned so a micro-batch rewrites only
-what it touches: sessions by a hash bucket of the id (dynamic partition
-overwrite replaces just the buckets of the upserted ids), status reports by
-the day of ``charger_timestamp``.  Status reports are only ever appended: rows
-that the feed added carry the line they came from, and readers take the latest
-line of each id.  So neither a replayed file nor an id sent again, on whatever
-day, changes the table that readers see.
+"""Streams that apply the raw feeds to session and status tables.
+
+No batch rewrites what another one wrote.  The session table is a log: its first
+batch holds the landed rows, and each micro-batch adds the last record of every id
+that it brings, in a folder of its own.  Readers take the latest feed record of each id,
+else its landed rows.  Status reports are appended by the day of
+``charger_timestamp``, with the line they came from, and readers take the latest line
+of each id.  So neither a write that fails midway, nor a replayed file, nor an id sent
+again changes the table that readers see.
 """
 
 from __future__ import annotations
@@ -26,38 +26,36 @@ from chargeflow.streaming.status_streams import FILES_PER_TRIGGER
 SESSION_COLUMNS = tuple(f.name for f in SESSION_SCHEMA.fields)
 STATUS_COLUMNS = tuple(f.name for f in STATUS_SCHEMA.fields)
 
-# Hash buckets of the streamed session table.
-SESSION_BUCKETS = 16
+def report_day():
+    return F.floor(F.col("charger_timestamp") / F.lit(86400)).cast("long")
 
 
-def session_bucket(buckets: int = SESSION_BUCKETS):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+# The feed line that a streamed row came from; NULL for landed rows.
+FEED_LINE = (T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()))
+LANDED_BATCH = -1
+STORED_SESSION_SCHEMA = T.StructType([*SESSION_SCHEMA.fields, *FEED_LINE])
+STORED_STATUS_SCHEMA = T.StructType([*STATUS_SCHEMA.fields, *FEED_LINE, T.StructField("report_day", T.LongType())])
 
 
-def report_day():
-    return F.floor(F.col("charger_timestamp") / F.lit(86400)).cast("long")
+def _landed(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return rows.select(*columns, *(F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_LINE))
 
 
-def write_session_table(sessions: DataFrame, path: str, buckets: int = SESSION_BUCKETS) -> None:
-    """Lay a session table out by id bucket, for streamed upserts."""
-    sessions.select(*SESSION_COLUMNS).withColumn("id_bucket", session_bucket(buckets)).write.mode(
-        "overwrite"
-    ).partitionBy("id_bucket").parquet(path)
+def write_session_table(sessions: DataFrame, path: str) -> None:
+    """Begin a session table with landed rows, for streamed upserts."""
+    sinks.write_batch(_landed(sessions, SESSION_COLUMNS), path, LANDED_BATCH)
 
 
 def read_session_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in SESSION_SCHEMA.fields])
-
-
-# The feed line that a streamed status row came from; NULL for landed rows.
-FEED_LINE = (T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()))
-STORED_STATUS_SCHEMA = T.StructType([*STATUS_SCHEMA.fields, *FEED_LINE, T.StructField("report_day", T.LongType())])
+    """Landed rows, replaced by the latest feed record of their id."""
+    stored = spark.read.schema(STORED_SESSION_SCHEMA).parquet(path)
+    landed, fed = (stored.where(F.col("source_file").isNull() == is_landed) for is_landed in (True, False))
+    return FD.upsert_sessions(landed.select(*SESSION_COLUMNS), fed)
 
 
 def write_status_table(status: DataFrame, path: str) -> None:
     """Lay a status table out by report day, for streamed merges."""
-    landed = [F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_LINE]
-    status.select(*STATUS_COLUMNS, *landed).withColumn("report_day", report_day()).write.mode("overwrite").partitionBy(
+    _landed(status, STATUS_COLUMNS).withColumn("report_day", report_day()).write.mode("overwrite").partitionBy(
         "report_day"
     ).parquet(path)
 
@@ -75,86 +73,32 @@ def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = F
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
 
-def _versions(records: DataFrame) -> DataFrame:
-    latest = records.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in SESSION_COLUMNS if c != "id"]), F.struct("source_file", "line_no")).alias("_rec"),
-        F.max(F.struct("source_file", "line_no")).alias("_version"),
-    )
-    return latest.select("id", *[F.col(f"_rec.{c}").alias(c) for c in SESSION_COLUMNS if c != "id"], "_version")
-
-
-VERSIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField(
-            "_version",
-            T.StructType([T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]),
-        ),
-        T.StructField("id_bucket", T.IntegerType()),
-    ]
-)
-
-
-def _session_feed_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, versions_path: str, quarantine: str, buckets: int
-) -> None:
-    """Upsert one micro-batch of session feed lines into the bucketed table.
-
-    Only the buckets holding the batch's ids are read and rewritten (dynamic
-    partition overwrite); the per-id applied version is kept alongside.
-    """
+def _session_feed_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     parsed = json_lines.parse_session_feed(batch)
     sinks.write_batch(json_lines.quarantine(parsed), quarantine, batch_id)
-    candidates = materialize(_versions(json_lines.loadable(parsed)).withColumn("id_bucket", session_bucket(buckets)))
-    # At most ``buckets`` values: the partitions this batch touches.
-    bucket_ids = [r[0] for r in candidates.select("id_bucket").distinct().collect()]
-    if not bucket_ids:
-        return
-    in_buckets = F.col("id_bucket").isin(bucket_ids)
-    applied = spark.read.schema(VERSIONS_SCHEMA).parquet(versions_path).where(in_buckets)
-    newer = candidates.join(applied.select("id", F.col("_version").alias("_applied")), "id", "left").where(
-        F.col("_applied").isNull() | (F.col("_version") > F.col("_applied"))
-    )
-    newer = materialize(newer.drop("_applied"))
-    records = newer.select(
-        *SESSION_COLUMNS, F.col("_version.source_file").alias("source_file"), F.col("_version.line_no").alias("line_no")
-    )
-    current = spark.read.parquet(table).where(in_buckets).select(*SESSION_COLUMNS)
-    merged = materialize(FD.upsert_sessions(current, records).withColumn("id_bucket", session_bucket(buckets)))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(table)
-    versions = applied.join(newer.select("id"), "id", "left_anti").unionByName(newer.select("id", "_version", "id_bucket"))
-    materialize(versions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "id_bucket"
-    ).parquet(versions_path)
-
-
-def init_versions(spark: SparkSession, versions_path: str) -> None:
-    """Create the empty table of applied feed versions."""
-    spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("overwrite").partitionBy("id_bucket").parquet(versions_path)
+    columns = (*SESSION_COLUMNS, *(f.name for f in FEED_LINE))
+    sinks.write_batch(FD.latest_per_id(json_lines.loadable(parsed), columns), table, batch_id)
 
 
 def run_session_feed_upsert(
     spark: SparkSession,
     source_dir: str,
     table: str,
-    versions_path: str,
     quarantine: str,
     checkpoint: str,
-    buckets: int = SESSION_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Apply session feed files to the session table as they arrive.
 
-    Per id, a record replaces the table's rows only if it is newer (greater
-    ``(source_file, line_no)``) than the record applied before, so replays and
-    out-of-order files cannot roll a session back.
+    The record that counts for an id is the one with the greatest
+    ``(source_file, line_no)``, so replays and out-of-order files cannot roll a
+    session back.  From time to time, begin a new table with what
+    ``read_session_table`` returns, since every micro-batch adds files.
     """
     writer = (
         feed_stream(spark, source_dir)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            lambda df, batch_id: _session_feed_batch(spark, df, batch_id, table, versions_path, quarantine, buckets)
-        )
+        .foreachBatch(lambda df, batch_id: _session_feed_batch(df, batch_id, table, quarantine))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
