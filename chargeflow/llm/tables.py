@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.plans.storage import publish
+from chargeflow.plans.storage import write_once
 from chargeflow.session import fresh_work_path
 
 
@@ -14,7 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then neither repeat the work nor depend on executors that did it.
     """
-    return publish(df, fresh_work_path(df.sparkSession, name))
+    return write_once(df, fresh_work_path(df.sparkSession, name))
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
