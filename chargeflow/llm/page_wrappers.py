@@ -6,10 +6,12 @@ layout, and each layout has its own wrapper.
 A page is a stream of text slots, each named by the elements around it.  The
 streams of one layout are aligned one after another into a regular expression
 without unions: a slot that some pages lack becomes optional, a run that recurs
-becomes a repeated group.  Texts are aligned with their slots: one that most pages
-have in the same place belongs to the template, differing ones are content.  Every
-page is then matched to its wrapper, and what is content there and stands in no
-menu, notice or the like is the article.
+becomes a repeated group.  The wrapper's slots outside menus, notices and the like
+hold the article.
+
+Where no element marks the article, texts tell it from the template: pages are matched
+to their wrapper, and a text that most of them have in the same place is template.
+Inside an element that marks the article, everything is content.
 """
 
 from __future__ import annotations
@@ -17,10 +19,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import blake2b
 
 import pandas as pd
@@ -29,13 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.llm.tables import unused
+from chargeflow.llm.tables import stored, unused
 
 LONGEST_GROUP = 6  # slots in a repeated group
-TEMPLATE_SHARE = 0.5  # of the pages with a slot; a text on more of them is template
-LEAST_PAGES = 3  # with a slot, to tell template from content
-# Texts on fewer of a batch's pages are not passed on, so counts are low by at most this share.
-RARE_SHARE = 0.02
+TEMPLATE_SHARE = 0.5  # of the pages with a place; a text on more of them is template
+LEAST_PAGES = 3  # with a place, to tell template from content
+MERGERS = 16  # tasks that align one host's wrappers before the last one
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -149,74 +149,59 @@ def _fold(stream: list[str]) -> tuple[list[tuple[str, ...]], list[int]]:
 
 
 def align(left: list, right: list) -> list:
-    """Merge two wrappers: lists of [group, optional], or of [group, optional,
-    pages, texts] with the number of pages that have each text there.
+    """Merge two wrappers: lists of [group, optional].
 
-    Groups that both have keep their place; any other becomes optional.
+    Groups that both have keep their place; any other becomes optional, and
+    neighbouring optional groups of the same slots are one.
     """
     merged = []
     matcher = SequenceMatcher(None, [tuple(x[0]) for x in left], [tuple(x[0]) for x in right], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += [[x[0], x[1] or y[1], *_added(x[2:], y[2:])] for x, y in zip(left[a:b], right[c:d])]
+            merged += [[x[0], x[1] or y[1]] for x, y in zip(left[a:b], right[c:d])]
         else:
-            merged += [[x[0], True, *x[2:]] for x in left[a:b] + right[c:d]]
-    return merged
-
-
-def _added(left: list, right: list) -> list:
-    """[pages, texts] of both, in the left one's table; nothing if they are not counted."""
-    if not left:
-        return []
-    texts = left[1]
-    for text, count in right[1].items():
-        texts[text] = texts.get(text, 0) + count
-    return [left[0] + right[0], texts]
-
-
-def _settled(wrapper: list) -> list:
-    """Neighbouring optional groups of the same slots are one group."""
+            merged += [[x[0], True] for x in left[a:b] + right[c:d]]
     kept = []
-    for group, optional, *counts in wrapper:
-        if kept and optional and kept[-1][1] and set(group) <= set(kept[-1][0]):
-            kept[-1][2:] = _added(kept[-1][2:], counts)
-            continue
-        kept.append([list(group), optional, *counts])
+    for group, optional in merged:
+        if not (kept and optional and kept[-1][1] and set(group) <= set(kept[-1][0])):
+            kept.append([list(group), optional])
     return kept
 
 
-def _text_key(path: str, text: str) -> str:
-    return blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+def matched(blocks: list[tuple[str, str]], wrapper: list[frozenset[str]]) -> Iterator[tuple[int, list[tuple[str, str]]]]:
+    """The blocks of a page by their place in the wrapper (-1: none).
 
+    Each group of the page is matched to the next one of the wrapper that has its slots.
+    """
+    groups, lengths = _fold([path for path, _ in blocks])
+    start, place = 0, 0
+    for group, length in zip(groups, lengths):
+        own, start = blocks[start : start + length], start + length
+        order = (*range(place, len(wrapper)), *range(place))
+        found = next((k for k in order if wrapper[k].issuperset(group)), -1)
+        place = max(found, 0)
+        yield found, own
 
-def _template(wrapper: list) -> list:
-    """[group, template texts] of a wrapper with counted texts."""
-    return [
-        [group, [text for text, n in texts.items() if pages >= LEAST_PAGES and n > TEMPLATE_SHARE * pages]]
-        for group, _, pages, texts in wrapper
-    ]
+
+def _text_key(place: int, path: str, text: str) -> int:
+    digest = blake2b(f"{place}\n{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
-def read_article(blocks: list[tuple[str, str]], template: list, article: frozenset[str]) -> list[str]:
-    """The texts of a page that its wrapper holds to be content of the article.
+def read_article(blocks: list[tuple[str, str]], article: frozenset[str], wrapper: list[frozenset[str]], template: frozenset[int]) -> list[str]:
+    """The texts of a page in slots of the article, less those of the template.
 
-    Each group of the page is matched to the next one of the wrapper that has its
-    slots.  A page of which nothing would stay is a copy of others, and its texts
-    are no template.
+    A page of which nothing would stay is a copy of others, and its texts are no template.
     """
-    groups, lengths = _fold([path for path, _ in blocks])
-    content, start, place = [], 0, 0
-    for group, length in zip(groups, lengths):
-        own, start = blocks[start : start + length], start + length
-        if article.isdisjoint(group):
-            continue
-        order = (*range(place, len(template)), *range(place))
-        found = next((k for k in order if template[k][0].issuperset(group)), None)
-        fixed = ()
-        if found is not None:
-            place, fixed = found, template[found][1]
-        content += [text for path, text in own if path in article and not (fixed and _text_key(path, text) in fixed)]
-    return content or [text for path, text in blocks if path in article]
+    whole = [text for path, text in blocks if path in article]
+    if not template:
+        return whole
+    return [
+        text
+        for place, own in matched(blocks, wrapper)
+        for path, text in own
+        if path in article and _text_key(place, path, text) not in template
+    ] or whole
 
 
 def article_slots(wrapper: list) -> list[str]:
@@ -254,57 +239,72 @@ def _noise(steps: list[set[str]]) -> bool:
     return False
 
 
-def learn_wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """One row per host: ``wrappers`` as JSON, by layout: the groups with their
-    template texts, and the slots that can hold the article.
+def learn_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, layout, wrapper) from pages (host, html): each wrapper as JSON.
 
-    Each task aligns its own pages first, so a host with very many pages sends
-    one wrapper per layout and batch, not its pages.
+    Tasks align their own pages first, equal wrappers count once, and the rest of a
+    host is aligned in two steps, so no task gets more than a share of it.
     """
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrappers: dict[tuple[str, int], list] = {}
+        known = set()
+        for batch in batches:
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+                stream = [path for path, _ in slots(page.as_py())]
+                shape = (host, layout(stream), tuple(fold(stream)))
+                if shape not in known:
+                    known.add(shape)
+                    own = [[group, False] for group in shape[2]]
+                    wrappers[shape[:2]] = align(wrappers.get(shape[:2], own), own)
+            if len(known) > 1 << 16:
+                known.clear()
+        hosts, layouts = zip(*wrappers) if wrappers else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(layouts, pa.int32()), pa.array(map(json.dumps, wrappers.values()), pa.string())],
+            ["host", "layout", "wrapper"],
+        )
+
+    def together(rows: pd.DataFrame) -> pd.DataFrame:
+        merged = reduce(align, map(json.loads, sorted(rows["wrapper"], key=lambda w: (-len(w), w))))
+        return rows[:1].assign(wrapper=json.dumps(merged))
+
+    kinds = "host string, layout int, wrapper string"
+    partial = pages.mapInArrow(within, kinds).distinct()
+    some = partial.groupBy("host", "layout", F.pmod(F.xxhash64("wrapper"), F.lit(MERGERS))).applyInPandas(lambda _, rows: together(rows), kinds)
+    return some.groupBy("host", "layout").applyInPandas(together, kinds)
+
+
+def learn_templates(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """(host, template): keys of the template texts of pages on which no element marks the article.
+
+    ``pages`` are (host, html), ``wrappers`` (host, wrapper) of the layout without a
+    mark.  Copies of a page count once.
+    """
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes: dict[tuple, list] = {}
-            known = set()
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                blocks = list(slots(text.as_py()))
-                page_key = (name, hash(tuple(blocks)))
-                if page_key in known:  # copies of a page do not make its texts a template
-                    continue
-                known.add(page_key)
-                stream = [path for path, _ in blocks]
-                groups, lengths = _fold(stream)
-                shape = shapes.setdefault((name, layout(stream), tuple(groups)), [0, [Counter() for _ in groups]])
-                shape[0] += 1
-                start = 0
-                for texts, length in zip(shape[1], lengths):
-                    texts.update({_text_key(*block) for block in blocks[start : start + length]})
-                    start += length
-            wrappers: dict[tuple[str, int], list] = {}
-            for (name, kind, groups), (n, texts) in shapes.items():
-                own = [[g, False, n, t] for g, t in zip(groups, texts)]
-                key = (name, kind)
-                wrappers[key] = _settled(align(wrappers[key], own)) if key in wrappers else own
-            for wrapper in wrappers.values():
-                for entry in wrapper:
-                    entry[3] = {text: n for text, n in entry[3].items() if n >= RARE_SHARE * entry[2]}
-            hosts, layouts = zip(*wrappers) if wrappers else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(layouts, pa.int32()), pa.array(map(json.dumps, wrappers.values()), pa.string())],
-                ["host", "layout", "wrapper"],
-            )
-
-    def across(rows: pd.DataFrame) -> pd.DataFrame:
-        wrappers = {}
-        for kind, own in rows.groupby("layout")["wrapper"]:
-            first, *rest = map(json.loads, sorted(own, key=lambda w: (-len(w), w)))
-            for other in rest:
-                first = _settled(align(first, other))
-            wrappers[int(kind)] = [_template(first), article_slots(first)]
-        return pd.DataFrame({"host": rows["host"][:1], "wrappers": [json.dumps(wrappers)]})
-
-    partial = pages.select(F.coalesce(host, F.lit("")), page).mapInArrow(within, "host string, layout int, wrapper string")
-    return partial.groupBy("host").applyInPandas(across, "host string, wrappers string")
+            rows = []
+            for host, page, wrapper in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("wrapper")):
+                blocks = list(slots(page.as_py()))
+                if layout(path for path, _ in blocks) == NO_MARK:
+                    found = {(place, _text_key(place, *block)) for place, own in matched(blocks, _groups(wrapper.as_py())) for block in own}
+                    rows.append((host, [{"place": place, "text": text} for place, text in sorted(found)]))
+            hosts, found = zip(*rows) if rows else ((), ())
+            kind = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, kind)], ["host", "found"])
+
+    found = pages.join(wrappers, "host").select("host", "html", "wrapper").mapInArrow(texts, "host string, found array<struct<place: int, text: bigint>>")
+    found = found.distinct()
+    having = found.select("host", F.explode(F.array_distinct("found.place")).alias("place")).groupBy("host", "place").agg(F.count("*").alias("pages"))
+    counts = found.select("host", F.inline("found")).groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    fixed = counts.join(having, ["host", "place"]).where((F.col("pages") >= LEAST_PAGES) & (F.col("n") > TEMPLATE_SHARE * F.col("pages")))
+    return fixed.groupBy("host").agg(F.collect_set("text").alias("template"))  # few: each is on most pages
+
+
+@lru_cache(1 << 10)
+def _groups(wrapper: str) -> list[frozenset[str]]:
+    return [frozenset(group) for group, _ in json.loads(wrapper)]
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
@@ -317,24 +317,33 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     kept = [f for f in pages.schema.fields if f.name != text]
     names = [f.name for f in kept]
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    host_name, wrappers_name = unused(pages, "host"), unused(pages, "wrappers")
     hosted = pages.select(host.alias("host"), F.col(page).alias("html"))
-    wrappers = learn_wrappers(hosted).select(F.col("host").alias(host_name), F.col("wrappers").alias(wrappers_name))
-    joined = pages.select(*(F.col(f"`{n}`") for n in names), host.alias(host_name)).join(wrappers, host_name, "left")
+    learnt = stored(learn_wrappers(hosted), "wrappers")
+    unmarked = learnt.where(F.col("layout") == NO_MARK).select("host", "wrapper")
+    own = learnt.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("layout", "wrapper"))).alias("wrappers"))
+    if not unmarked.isEmpty():
+        own = own.join(learn_templates(hosted, unmarked), "host", "left")
+    else:
+        own = own.withColumn("template", F.lit(None).cast("array<bigint>"))
+    # Stored, so that Spark knows their size: small wrappers go to the pages, not the pages to them.
+    own = stored(own, "host-wrappers")
+    host_name, wrappers_name = unused(pages, "host"), unused(pages, "wrappers")
+    own = own.select(F.col("host").alias(host_name), F.struct("wrappers", "template").alias(wrappers_name))
+    joined = pages.select(*(F.col(f"`{n}`") for n in names), host.alias(host_name)).join(own, host_name, "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, dict[int, tuple]] = {}
         for batch in batches:
-            texts, known = [], {}
-            for name, wrappers, source in zip(batch.column(host_name), batch.column(wrappers_name), batch.column(page)):
-                name = name.as_py()
+            texts = []
+            for name, learnt, source in zip(batch.column(host_name).to_pylist(), batch.column(wrappers_name), batch.column(page)):
                 if name not in known:
+                    row = learnt.as_py()
                     known[name] = {
-                        int(kind): ([(frozenset(group), frozenset(fixed)) for group, fixed in template], frozenset(article))
-                        for kind, (template, article) in json.loads(wrappers.as_py() or "{}").items()
+                        kind: (frozenset(article_slots(json.loads(w))), _groups(w), frozenset(row["template"] or () if kind == NO_MARK else ()))
+                        for kind, w in row["wrappers"]
                     }
                 blocks = list(slots(source.as_py()))
-                own = known[name].get(layout(path for path, _ in blocks))
-                texts.append("\n".join(read_article(blocks, *own)) if own else "")
+                texts.append("\n".join(read_article(blocks, *known[name][layout(path for path, _ in blocks)])))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, text])
 
     return joined.mapInArrow(read, T.StructType([*kept, T.StructField(text, T.StringType())]))

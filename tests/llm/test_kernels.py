@@ -123,7 +123,7 @@ def test_page_slots_and_wrapper():
 def test_alignment_finds_groups_and_options():
     assert page_wrappers.fold(["h", "p", "p", "p", "x", "y", "x", "y"]) == [("h",), ("p",), ("x", "y")]
     left, right = ([[g, False] for g in page_wrappers.fold(s)] for s in (["h", "p", "p"], ["h", "ad", "p"]))
-    assert page_wrappers.align(left, right) == [[("h",), False], [("ad",), True], [("p",), False]]
+    assert page_wrappers.align(left, right) == [[["h"], False], [["ad"], True], [["p"], False]]
 
 
 QUESTION = "A train leaves Paris at 40 km per hour and after 3 hours it meets the slow train that left Lyon before noon."

@@ -164,6 +164,22 @@ def test_texts_that_most_pages_share_are_template(spark):
     assert {found[k] for k in range(9, 14)} == {"One text"}
 
 
+def test_texts_inside_an_article_stay_though_pages_share_them(spark):
+    page = "<div class=c1>Home</div><article><h1>Summary</h1><p>Text {}</p><h2>Sources</h2><p>See above</p></article>"
+    pages = spark.createDataFrame([(k, "http://h.example.com", page.format(k)) for k in range(8)], "page_id int, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.extract_text(pages).collect()}
+    assert found == {k: f"Summary\nText {k}\nSources\nSee above" for k in range(8)}
+
+
+def test_template_texts_do_not_depend_on_how_pages_are_dealt(spark):
+    page = "<div class=c1><p>Home</p></div><div class=c2><p>Text {0}</p><p>{1}</p></div>"
+    rows = [(k, "http://h.example.com", page.format(k, "Most say this" if k % 40 < 21 else f"Own {k}")) for k in range(120)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    want = {k: f"Text {k}" + ("" if k % 40 < 21 else f"\nOwn {k}") for k in range(120)}
+    for parts in (1, 7):
+        assert {r.page_id: r.text for r in page_wrappers.extract_text(pages.repartition(parts)).collect()} == want
+
+
 def test_toxicity_learns_from_labels(spark):
     # Invented insults: the labels alone tell that "gromf..." is one.
     texts = [f"plain words {k} " + ("gromf" + "abcdefgh"[k % 8] if k % 4 == 0 else "fine") for k in range(400)]
