@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions import relative_change, time_bucket
 from chargeflow.operators.profiles import profile_phases
-from chargeflow.plans.storage import materialize
+from chargeflow.plans.storage import write_once
 from chargeflow.schemas import CHANGE_COLUMNS, DEFAULT_MARGIN, MEASURES
+from chargeflow.session import fresh_work_path
 
-# Width of the time slices a series is split into when pairing neighbours.
+# Series of more points than this are split into time slices when pairing neighbours.
+LONG_SERIES = 1_000_000
 DEFAULT_SERIES_BUCKET_SECONDS = 3600
 
 POINT_ORDER = ("sensor_time", "var_value", "charger_id")
@@ -35,7 +37,7 @@ def previous_in_series(
     time_col: str,
     bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
     out_col: str = "previous_value",
-    checkpoint: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """Append the value of the preceding point of each series.
 
@@ -43,44 +45,42 @@ def previous_in_series(
     must be ``time_col``).  Ties on all order columns have equal values, so the
     result does not depend on how they are broken.
 
-    With ``bucket_seconds`` set, one long series is not sent to a single task:
-    points are windowed per ``(series, time slice)``, the last point of every
-    slice is taken from that window, and a second window over those
-    one-per-slice rows hands each slice the value it starts after.  The result
-    equals a plain ``lag`` over the whole series.  The points feed both
-    windows, so they are checkpointed first (into the shared checkpoint
-    folder) and the plan that produced them runs once; a caller that already
-    cut the lineage upstream passes ``checkpoint=False``.
+    A series of more than ``LONG_SERIES`` points is not sent to a single task.  Its
+    points are windowed per time slice of ``bucket_seconds``, and each slice starts
+    after the greatest point of the last slice before it that has any.  The result
+    equals a plain ``lag`` over the whole series, which ``bucket_seconds=None`` asks for.
+
+    To find long series, the points are read more than once, so they are written to the
+    shared folder first; a caller whose points are read from storage anyway passes
+    ``stored=True``.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if bucket_seconds is None:
-        w = Window.partitionBy(*series_cols).orderBy(*order)
-        return points.withColumn(out_col, F.lag(value_col).over(w))
+    if bucket_seconds is not None and not stored:
+        points = write_once(points, fresh_work_path(points.sparkSession, "series"))
+    if bucket_seconds is None or (sizes := long_series(points, series_cols)).isEmpty():
+        return points.withColumn(out_col, F.lag(value_col).over(Window.partitionBy(*series_cols).orderBy(*order)))
 
-    columns = points.columns
-    if checkpoint:
-        points = materialize(points)
     keys, key_cols = _null_safe_keys(points, series_cols)
-    slices = points.select(
-        "*", *key_cols, F.coalesce(time_bucket(F.col(time_col), bucket_seconds), F.lit(_FIRST_BUCKET)).alias("_slice")
-    )
+    long = sizes.select(*key_cols, F.lit(True).alias("_long"))
+    time_slice = F.coalesce(time_bucket(F.col(time_col), bucket_seconds), F.lit(_FIRST_BUCKET))
+    slices = points.select("*", *key_cols).join(long, keys, "left")
+    slices = slices.withColumn("_slice", F.when(F.col("_long"), time_slice).otherwise(_FIRST_BUCKET))
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    slices = (
-        slices.withColumn("_prev", F.lag(value_col).over(w))
-        .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
-        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
-    )
-    carry = (
-        slices.where("_last")
-        .select(*keys, "_slice", F.col(value_col).alias("_end"))
-        .withColumn("_carry", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_slice")))
-        .select(*keys, "_slice", "_carry")
-    )
-    # Same key columns as the window's partitioning: the big side is not reshuffled.
-    joined = slices.join(carry, [*keys, "_slice"], "left")
-    return joined.select(
-        *columns, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")).alias(out_col)
-    )
+    slices = slices.withColumn("_prev", F.lag(F.struct(F.col(value_col).alias("value"))).over(w))
+
+    last = F.max(F.struct(*(F.col(c).alias(f"_{k}") for k, c in enumerate(order_cols)), F.col(value_col).alias("value")))
+    split = points.select("*", *key_cols).join(long, keys, "left_semi")
+    ends = split.groupBy(*keys, time_slice.alias("_slice")).agg(last.alias("_end"))  # one row per slice
+    before = F.lag("_end.value").over(Window.partitionBy(*keys).orderBy("_slice"))
+    joined = slices.join(ends.select(*keys, "_slice", before.alias("_before")), [*keys, "_slice"], "left")
+    previous = F.when(F.col("_prev").isNull(), F.col("_before")).otherwise(F.col("_prev.value"))
+    return joined.select(*points.columns, previous.alias(out_col))
+
+
+def long_series(points: DataFrame, series_cols) -> DataFrame:
+    """Series with more than ``LONG_SERIES`` points."""
+    sizes = points.groupBy(*series_cols).agg(F.count(F.lit(1)).alias("_size"))
+    return sizes.where(F.col("_size") > LONG_SERIES).drop("_size")
 
 
 def _null_safe_keys(df: DataFrame, cols) -> tuple[list[str], list[Column]]:
@@ -95,24 +95,6 @@ def _null_safe_keys(df: DataFrame, cols) -> tuple[list[str], list[Column]]:
     return names, exprs
 
 
-def measure_series(phases: DataFrame, measure: str) -> DataFrame:
-    """Flat points of one measure from profile map entries (``profile_phases`` rows).
-
-    One row per ``[t, v]`` pair: ``id, charger_id, phase_id, sensor_time,
-    var_value``; NULL values and repeated pairs are kept.
-    """
-    if measure not in MEASURES:
-        raise ValueError(f"unknown measure {measure!r}")
-    exploded = phases.select("id", "charger_id", F.col("key").alias("phase_id"), F.explode(measure).alias("_p"))
-    return exploded.select(
-        "id",
-        "charger_id",
-        "phase_id",
-        F.col("_p")[0].alias("sensor_time"),
-        F.col("_p")[1].alias("var_value"),
-    )
-
-
 def all_measure_points(phases: DataFrame, measures=MEASURES) -> DataFrame:
     """Points of every measure at once, labelled with ``measure``.
 
@@ -143,15 +125,18 @@ def readings_to_points(readings: DataFrame, measures=MEASURES) -> DataFrame:
     ).select("id", "charger_id", "phase_id", "sensor_time", "var_value", "measure")
 
 
-def previous_value(points: DataFrame, series_cols=("id", "phase_id"), bucket_seconds: int | None = None) -> DataFrame:
+def previous_value(
+    points: DataFrame,
+    series_cols=("id", "phase_id"),
+    bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
+    stored: bool = False,
+) -> DataFrame:
     """Points paired with the preceding value of their series; first points and
     points after a NULL value are dropped.
 
-    Points cut from profiles belong to series no longer than one profile row,
-    so by default one window per series pairs them; pass ``bucket_seconds`` to
-    split long flat series into time slices.
+    See ``previous_in_series`` for ``bucket_seconds`` and ``stored``.
     """
-    paired = previous_in_series(points, series_cols, POINT_ORDER, "var_value", "sensor_time", bucket_seconds)
+    paired = previous_in_series(points, series_cols, POINT_ORDER, "var_value", "sensor_time", bucket_seconds, stored=stored)
     return paired.where(F.col("previous_value").isNotNull())
 
 
@@ -167,53 +152,43 @@ def relative_change_anomalies(paired: DataFrame, margin: float = DEFAULT_MARGIN)
     )
 
 
-def union_measures(per_measure: dict[str, DataFrame]) -> DataFrame:
-    """Label each measure's rows with ``measure`` and stack them (duplicates kept)."""
-    frames = [df.withColumn("measure", F.lit(name)) for name, df in per_measure.items()]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def changes_from_points(
     points: DataFrame,
     margin: float = DEFAULT_MARGIN,
-    bucket_seconds: int | None = None,
-    checkpoint: bool = True,
+    bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
+    stored: bool = False,
 ) -> DataFrame:
     """Big changes of labelled points; all measures share one set of shuffles."""
-    paired = previous_in_series(
-        points, SERIES_KEYS, POINT_ORDER, "var_value", "sensor_time", bucket_seconds, checkpoint=checkpoint
-    ).where(F.col("previous_value").isNotNull())
+    paired = previous_value(points, SERIES_KEYS, bucket_seconds, stored)
     return relative_change_anomalies(paired, margin).select(*CHANGE_COLUMNS)
 
 
 def big_changes_report(
     profiles: DataFrame,
     margin: float = DEFAULT_MARGIN,
-    bucket_seconds: int | None = None,
+    bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
+    stored: bool = False,
 ) -> DataFrame:
     """The change log of every measure series in the profiles.
 
-    All three measures are unpivoted first, so a single window shuffle pairs
-    every series; a series is never longer than its profile row.
+    ``stored`` says that the profiles are read from storage, not computed.
     """
-    return changes_from_points(all_measure_points(profile_phases(profiles)), margin, bucket_seconds)
+    return changes_from_points(all_measure_points(profile_phases(profiles)), margin, bucket_seconds, stored)
 
 
 def changes_from_readings(
     readings: DataFrame,
     margin: float = DEFAULT_MARGIN,
     bucket_seconds: int | None = DEFAULT_SERIES_BUCKET_SECONDS,
+    stored: bool = False,
 ) -> DataFrame:
     """The same change log computed from flat phase readings, with no nested rows.
 
-    Suited to sessions with very long series: no profile row has to hold a
-    whole series, and long series are split into time slices.  The matched
-    readings are checkpointed once (they are smaller than the unpivoted
-    points) and read by both passes of the slice pairing.
+    No profile row has to hold a whole series.  The readings are stored rather than
+    their points, of which there are three times as many.
     """
-    if bucket_seconds is not None:
-        readings = materialize(readings)
-    return changes_from_points(readings_to_points(readings), margin, bucket_seconds, checkpoint=False)
+    if not stored:
+        readings = write_once(readings, fresh_work_path(readings.sparkSession, "readings"))
+    if bucket_seconds is not None and long_series(readings, ("id", "phase_id")).isEmpty():
+        bucket_seconds = None  # so no measure's series is long either
+    return changes_from_points(readings_to_points(readings), margin, bucket_seconds, stored=True)

@@ -1,4 +1,7 @@
-"""Charger telemetry checks that work on status reports alone."""
+"""Charger telemetry checks that work on status reports alone.
+
+Most read the reports several times: pass reports that are read from storage.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +31,7 @@ def reading_gaps(
         "charger_id", "charger_timestamp", "id", F.struct("charger_timestamp", "id").alias("_this")
     )
     paired = previous_in_series(
-        points, ["charger_id"], ["charger_timestamp", "id"], "_this", "charger_timestamp", bucket_seconds, "_prev"
+        points, ["charger_id"], ["charger_timestamp", "id"], "_this", "charger_timestamp", bucket_seconds, "_prev", stored=True
     )
     gap = F.col("charger_timestamp") - F.col("_prev.charger_timestamp")
     return paired.where(F.col("_prev").isNotNull() & (gap > F.lit(threshold_seconds))).select(
@@ -86,7 +89,7 @@ def reading_changes(reports: DataFrame, margin: float = 0.1) -> DataFrame:
     values = report_values(reports)
     paired = previous_in_series(
         values, ["charger_id", "phase_id", "measure"], ["charger_timestamp", "id", "value"], "value", "charger_timestamp",
-        DEFAULT_SERIES_BUCKET_SECONDS, "previous_value",
+        stored=True,
     )
     return paired.where(
         F.col("previous_value").isNotNull() & is_big_change(F.col("previous_value"), F.col("value"), margin)
@@ -124,7 +127,7 @@ def charger_health(
     values = report_values(reports)
     paired = previous_in_series(
         values, ["charger_id", "phase_id", "measure"], ["charger_timestamp", "id", "value"], "value",
-        "charger_timestamp", DEFAULT_SERIES_BUCKET_SECONDS, "previous_value",
+        "charger_timestamp", stored=True,
     ).where(F.col("previous_value").isNotNull())
     jumps = paired.groupBy("charger_id").agg(
         F.count(F.lit(1)).alias("n_compared"),

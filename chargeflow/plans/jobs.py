@@ -50,6 +50,16 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.phase_readings(*_inputs(spark, data_dir))
 
 
+def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched phase readings, written once for jobs that read them several times."""
+    return write_once(_readings(spark, data_dir), fresh_work_path(spark, "readings"))
+
+
+def _stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status row per report id, written once for jobs that read them several times."""
+    return write_once(Q.dedup_status_reports(_status(spark, data_dir)), fresh_work_path(spark, "reports"))
+
+
 # --- matching and profiles ---------------------------------------------------
 
 
@@ -159,12 +169,16 @@ def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_series(spark: SparkSession, data_dir: str, measure: str = "ac_current_rms") -> DataFrame:
     """Flat time and value points of one measure over all profiled sessions."""
-    return C.readings_to_points(_readings(spark, data_dir), [measure]).drop("measure")
+    return _points(_readings(spark, data_dir), measure)
+
+
+def _points(readings: DataFrame, measure: str) -> DataFrame:
+    return C.readings_to_points(readings, [measure]).drop("measure")
 
 
 def previous_value(spark: SparkSession, data_dir: str, measure: str = "ac_current_rms") -> DataFrame:
     """Points of one measure paired with the preceding value of their series."""
-    return C.previous_value(measure_series(spark, data_dir, measure))
+    return C.previous_value(_points(_stored_readings(spark, data_dir), measure), stored=True)
 
 
 def relative_change_anomalies(spark: SparkSession, data_dir: str, margin: float = 0.25,
@@ -175,17 +189,17 @@ def relative_change_anomalies(spark: SparkSession, data_dir: str, margin: float
 
 def union_measures(spark: SparkSession, data_dir: str, margin: float = 0.2) -> DataFrame:
     """Each measure's anomalies at ``margin``, labelled and stacked."""
-    paired = C.previous_value(C.readings_to_points(_readings(spark, data_dir)), C.SERIES_KEYS)
+    paired = C.previous_value(C.readings_to_points(_stored_readings(spark, data_dir)), C.SERIES_KEYS, stored=True)
     return C.relative_change_anomalies(paired, margin).select(*CHANGE_COLUMNS)
 
 
 def big_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log: readings more than 10 percent (of the current value) away from the previous one."""
-    return C.big_changes_report(_profiles(spark, data_dir))
+    return C.changes_from_readings(_readings(spark, data_dir))
 
 
 def changes_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same change log computed from flat readings, for very long series."""
+    """The same change log; computed from flat readings, like ``big_changes_report``."""
     return C.changes_from_readings(_readings(spark, data_dir))
 
 
@@ -196,8 +210,8 @@ def change_counts_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_rate_by_charger_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of compared readings that were big changes, per charger, phase and measure."""
-    points = C.readings_to_points(_readings(spark, data_dir))
-    paired = C.previous_value(points, C.SERIES_KEYS)
+    points = C.readings_to_points(_stored_readings(spark, data_dir))
+    paired = C.previous_value(points, C.SERIES_KEYS, stored=True)
     return G.change_rate_by_charger_phase(paired, DEFAULT_MARGIN)
 
 
@@ -216,7 +230,7 @@ def _stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def charger_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per charger: profiles, their average session time and their big changes."""
     profiles = _stored_profiles(spark, data_dir)
-    return G.charger_briefing(profiles, C.big_changes_report(profiles))
+    return G.charger_briefing(profiles, C.big_changes_report(profiles, stored=True))
 
 
 def phase_stats_by_charger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,12 +313,12 @@ def charger_occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Telemetry outages: stretches longer than ``threshold_seconds`` without a report."""
-    return T.reading_gaps(Q.dedup_status_reports(_status(spark, data_dir)), threshold_seconds)
+    return T.reading_gaps(_stored_reports(spark, data_dir), threshold_seconds)
 
 
 def reading_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings more than three standard deviations from their charger phase's mean."""
-    return T.reading_zscore_outliers(Q.dedup_status_reports(_status(spark, data_dir)))
+    return T.reading_zscore_outliers(_stored_reports(spark, data_dir))
 
 
 # --- models --------------------------------------------------------------------
@@ -322,12 +336,12 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Big jumps between consecutive readings of each charger phase, over all reports."""
-    return T.reading_changes(Q.dedup_status_reports(_status(spark, data_dir)))
+    return T.reading_changes(_stored_reports(spark, data_dir))
 
 
 def charger_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per charger: reports, outages, late uploads, clock-ahead reports, outliers and jump rate."""
-    return T.charger_health(Q.dedup_status_reports(_status(spark, data_dir)))
+    return T.charger_health(_stored_reports(spark, data_dir))
 
 
 def correct_charger_clocks(spark: SparkSession, data_dir: str) -> DataFrame:

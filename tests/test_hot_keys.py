@@ -40,7 +40,7 @@ def test_interval_join_spreads_one_charger(spark, no_coalescing):
     assert pairs.count() == HOURS * 60 + (HOURS - 1) * 31
 
 
-def test_long_series_is_paired_in_slices(spark, no_coalescing):
+def test_long_series_is_paired_in_slices(spark, no_coalescing, monkeypatch):
     points = spark.range(HOURS * 60).select(
         F.lit(1).cast("long").alias("id"),
         F.lit(7).cast("long").alias("charger_id"),
@@ -49,7 +49,17 @@ def test_long_series_is_paired_in_slices(spark, no_coalescing):
         (F.col("id") % 7).alias("var_value"),
         F.lit("temperature").alias("measure"),
     )
-    sliced = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time", 3600)
+    plain = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time")
+    monkeypatch.setattr(C, "LONG_SERIES", 1000)
+    sliced = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time")
     assert sliced.select(F.spark_partition_id()).distinct().count() > 1
-    plain = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time", None)
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_changes_of_one_session_are_found_in_many_tasks(spark, no_coalescing, monkeypatch):
+    monkeypatch.setattr(C, "LONG_SERIES", 1000)
+    _, status = one_charger(spark)
+    session = spark.createDataFrame([(1, 7, None, 1, None, 0, HOURS * 3600)], SESSION_SCHEMA)
+    changes = C.changes_from_readings(M.phase_readings(session, status))
+    tasks = changes.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 0.7 * sum(r["count"] for r in tasks)

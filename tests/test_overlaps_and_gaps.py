@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import random
 
+from chargeflow.operators import changes
 from chargeflow.operators import overlap as O
 from chargeflow.operators import telemetry as T
 from chargeflow.schemas import SESSION_SCHEMA
@@ -65,7 +66,8 @@ def test_overlap_groups_brute_force(spark):
         assert got == want
 
 
-def test_reading_gaps_brute_force(spark):
+def test_reading_gaps_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(changes, "LONG_SERIES", 50)  # so that series are split
     rnd = random.Random(5)
     reports = [(i, rnd.choice([1, 2]), [], rnd.randrange(0, 50000), None) for i in range(300)]
     df = spark.createDataFrame(reports, "id long, charger_id long, charger_phases array<struct<id:long,temperature:long,ac_current_rms:long,ac_voltage_rms:long>>, charger_timestamp long, server_timestamp timestamp")

@@ -106,24 +106,27 @@ def test_big_changes(profiles):
     assert set(map(tuple, rows)) == EXPECTED_CHANGES
 
 
-def test_changes_paths_agree(inputs, profiles):
-    plain = sorted(map(tuple, C.big_changes_report(profiles, bucket_seconds=None).collect()), key=repr)
-    for width in (1, 60, 3600):
-        assert sorted(map(tuple, C.big_changes_report(profiles, bucket_seconds=width).collect()), key=repr) == plain
+def test_changes_paths_agree(inputs, profiles, monkeypatch):
+    plain = sorted(map(tuple, C.big_changes_report(profiles).collect()), key=repr)
     flat = C.changes_from_readings(M.phase_readings(*inputs))
     assert sorted(map(tuple, flat.collect()), key=repr) == plain
+    monkeypatch.setattr(C, "LONG_SERIES", 2)  # so that series are split
+    for width in (1, 60, 3600):
+        assert sorted(map(tuple, C.big_changes_report(profiles, bucket_seconds=width).collect()), key=repr) == plain
+
+
+def points_of(profiles, *measures):
+    return C.all_measure_points(P.profile_phases(profiles), measures)
 
 
-def test_union_at_default_margin_equals_report(profiles):
-    phases = P.profile_phases(profiles)
-    per = {m: C.relative_change_anomalies(C.previous_value(C.measure_series(phases, m))) for m in ("temperature", "ac_current_rms", "ac_voltage_rms")}
-    union = sorted(map(tuple, C.union_measures(per).collect()), key=repr)
-    assert union == sorted(map(tuple, C.big_changes_report(profiles).collect()), key=repr)
+def test_each_measure_alone_gives_the_report(profiles):
+    measures = ("temperature", "ac_current_rms", "ac_voltage_rms")
+    alone = [tuple(r) for m in measures for r in C.changes_from_points(points_of(profiles, m)).collect()]
+    assert sorted(alone, key=repr) == sorted(map(tuple, C.big_changes_report(profiles).collect()), key=repr)
 
 
 def test_margin_laws(profiles):
-    points = C.measure_series(P.profile_phases(profiles), "ac_current_rms")
-    paired = C.previous_value(points)
+    paired = C.previous_value(points_of(profiles, "ac_current_rms"))
     counts = [C.relative_change_anomalies(paired, m).count() for m in (-1.0, 0.05, 0.2, 0.5, 2.0)]
     assert counts == sorted(counts, reverse=True)
     nonzero = paired.where("var_value IS NOT NULL AND var_value <> 0").count()
