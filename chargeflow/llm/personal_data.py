@@ -11,6 +11,8 @@ word, those taken in are reported wherever they occur.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,11 @@ from chargeflow.llm.tables import row_key, stored
 KINDS = ("email", "ip", "card", "phone")
 LEAST_SEEDS = 5  # distinct entities behind a trusted pattern
 LEAST_SHARE = 0.7  # of the distinct words behind it
-CONTEXT_CHARS = 80
+# Long texts are cut into pieces of so many characters to look at what stands before a
+# match; arrays are summed and compared in runs of so many items.  Either way the work
+# for one match does not grow with the text.
+PIECE_CHARS = 1000
+RUN_ITEMS = 200
 
 # Possessive, and begun only where a run begins or the last match ended: the
 # matches are those of the plain patterns, without their backtracking.
@@ -30,41 +36,70 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word with a digit or an at sign may be an identifier, and so may up to eight
-# neighbouring groups of digits, with blanks, brackets and hyphens between them.
+# A word with a digit or an at sign may be an identifier, and so may neighbouring
+# groups of digits, with blanks, brackets and hyphens between them.
 _DIGITS = r"\(?[0-9][0-9()-]*+"
 CANDIDATE = (
-    rf"(?<!\S)(?:{_DIGITS}(?:\x20(?:-\x20)?{_DIGITS}(?=[.,;:!?]*+(?:\s|\z))){{1,7}}+"
+    rf"(?<!\S)(?:{_DIGITS}(?:\x20(?:-\x20)?{_DIGITS}(?=[.,;:!?]*+(?:\s|\z)))++"
     r"|(?=[^\s0-9@]*+[0-9@])\S++)"
 )
 
 _SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """The array cut into arrays of ``RUN_ITEMS``."""
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / RUN_ITEMS).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * RUN_ITEMS + 1, F.lit(RUN_ITEMS)))
+
+
+def _sums(items: Column, first: Column) -> Column:
+    """``first``, then the sum of it and the first item, of it and the first two, and so on."""
+    return F.aggregate(items, F.array(first), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+
+
+def _running_sums(items: Column) -> Column:
+    """Sums of the first item, the first two, and so on.
+
+    Appending copies an array, so each run is summed on its own, from the sum of all before it.
+    """
+
+    def sums(runs: Column) -> Column:
+        before = _sums(F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda a, b: a + b)), F.lit(0))
+        own = F.zip_with(runs, F.slice(before, F.lit(1), F.size(runs)), lambda run, first: F.slice(_sums(run, first), F.lit(2), F.size(run)))
+        return F.flatten(own)
+
+    return _with(items, lambda known: _with(_runs(known), sums))
+
+
 def _located(text: Column, pattern: str, kind: str) -> Column:
     """Array of (kind, start, end, value) of a pattern's matches, in code points.
 
     The texts between matches give their places: each match starts where the
     lengths of all before it end.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
-    ends = F.aggregate(
-        F.zip_with(found, between, lambda match, gap: gap + F.coalesce(F.length(match), F.lit(0))),
-        F.array(F.lit(0)),
-        lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size),
-    )
-    spans = F.zip_with(
-        found,
-        F.slice(ends, 2, F.greatest(F.size(found), F.lit(1))),
-        lambda match, end: F.struct(
-            F.lit(kind).alias("kind"),
-            (end - F.length(match)).cast("bigint").alias("start"),
-            end.cast("bigint").alias("end"),
-            match.alias("value"),
-        ),
-    )
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+    def spans(found: Column) -> Column:
+        sizes = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda match, gap: gap + F.length(match))
+        return F.zip_with(
+            found,
+            _running_sums(sizes),
+            lambda match, end: F.struct(
+                F.lit(kind).alias("kind"),
+                (end - F.length(match)).cast("bigint").alias("start"),
+                end.cast("bigint").alias("end"),
+                match.alias("value"),
+            ),
+        )
+
+    located = _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
+    return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _holds(span: Column, kind: str) -> Column:
@@ -91,21 +126,35 @@ def _checked(text: Column, kind: str) -> Column:
     return F.filter(_located(text, PATTERNS[kind], kind), lambda span: _holds(span, kind))
 
 
-def _pattern_before(text: Column, start: Column) -> Column:
-    """The last two words before ``start``, in lower case."""
-    begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    before = F.substring(text, begin.cast("int") + 1, (start - begin).cast("int"))
-    return F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s+\S{0,2}$", 1))
+def _pattern_before(pieces: Column, start: Column) -> Column:
+    """The last two words before ``start``, in lower case; words end where a whole piece has none."""
+    piece = F.floor(start / PIECE_CHARS).cast("int")
+    own = F.substring(F.coalesce(F.get(pieces, piece), F.lit("")), F.lit(1), (start % PIECE_CHARS).cast("int"))
+    before = F.concat(F.when(piece > 0, F.get(pieces, piece - 1)).otherwise(""), own)
+    # The first part takes all it can, so that words are looked for from the end.
+    return F.lower(F.regexp_extract(before, r"(?s)^.*(?<!\S)(\S+\s+\S+)\s+\S{0,2}$", 1))
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of ``others``; ``spans`` are in order of their places.
+
+    A run of spans is compared only with those of ``others`` that lie in its stretch.
+    """
+
+    def rest(run: Column) -> Column:
+        first, last = run[0]["start"], F.element_at(run, -1)["end"]
+        near = F.filter(others, lambda o: (o["start"] < last) & (first < o["end"]))
+        free = lambda near: F.filter(run, lambda s: ~F.exists(near, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+        return _with(near, free)
+
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), F.flatten(F.transform(_runs(spans), rest))).otherwise(spans)
 
 
 def _kinds_of_words(found: DataFrame) -> DataFrame:
     """(value, kind) of the words that trusted patterns take in."""
-    seeds = found.select(F.explode("base").alias("s"), "before").select("s.value", "s.kind", F.col("before")[F.col("s.start")].alias("pattern"))
-    others = found.select(F.explode("others").alias("s"), "before").select(
-        "s.value", F.lit(None).cast("string").alias("kind"), F.col("before")[F.col("s.start")].alias("pattern")
-    )
+    seen = found.select(F.inline("seen")).select("value", F.nullif("kind", F.lit("")).alias("kind"), "pattern")
     # Copies of a document add nothing: each word counts once behind a pattern.
-    edges = stored(seeds.union(others).where("pattern != ''").distinct(), "pii-graph")
+    edges = stored(seen.where("pattern != ''").distinct(), "pii-graph")
     # A word keeps its kind, so trust only grows and the rounds come to an end.
     taken, n_taken = edges.where("false").select("value", "kind"), 0
     while True:
@@ -149,16 +198,16 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("doc"), whole.alias("whole"),
         F.concat(*checked).alias("base"), candidates.alias("candidates"),
     )
-    overlaps = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    others = F.filter("candidates", lambda s: ~overlaps(s))
-    found = found.select("doc_id", "doc", "whole", "base", others.alias("others"))
-    starts = F.array_distinct(F.transform(F.concat("base", "others"), lambda s: s["start"]))
-    before = F.map_from_arrays(starts, F.transform(starts, lambda s: _pattern_before(F.col("whole"), s)))
-    found = stored(found.select("doc_id", "doc", "base", "others", before.alias("before")), "pii-found")
+    found = found.select("doc_id", "doc", "whole", "base", _apart(F.col("candidates"), F.col("base")).alias("others"))
+    pieces = F.regexp_extract_all("whole", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    found = found.withColumn("seen", F.concat("base", "others"))
+    found = found.withColumn("pieces", F.when(F.size("seen") > 0, pieces))
+    seen = F.transform("seen", lambda s: s.withField("pattern", _pattern_before(F.col("pieces"), s["start"])))
+    found = stored(found.select("doc_id", "doc", "base", seen.alias("seen")), "pii-found")
     learnt = (
-        found.select("doc", F.explode("others").alias("s"))
-        .select("doc", "s.*")
-        .drop("kind")
+        found.select("doc", F.inline("seen"))
+        .where("kind = ''")
+        .drop("kind", "pattern")
         .join(_kinds_of_words(found), "value")
         .groupBy("doc")
         .agg(F.collect_set(F.struct(_place("kind").alias("place"), "start", "end", "value", "kind")).alias("learnt"))

@@ -19,7 +19,6 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -30,6 +29,7 @@ CHUNK_CHARS = 1 << 16
 # Beyond these the transducer or the remembered stretches start anew, to bound memory.
 MOST_STATES = 150_000
 MOST_STRETCHES = 400_000
+LONGEST_REMEMBERED = 256  # characters of a stretch
 
 _SPACE, _LETTER, _NUMBER, _OTHER = "space", "letter", "number", "other"
 _KINDS = ((_SPACE, regex.compile(r"\p{White_Space}")), (_LETTER, regex.compile(r"\p{L}")), (_NUMBER, regex.compile(r"\p{N}")))
@@ -156,6 +156,8 @@ class _Remembered(dict):
         self.count = count
 
     def __missing__(self, stretch: str) -> int:
+        if len(stretch) > LONGEST_REMEMBERED:
+            return self.count(stretch)
         if len(self) >= MOST_STRETCHES:
             self.clear()
         self[stretch] = found = self.count(stretch)
@@ -267,8 +269,11 @@ class TokenTransducer:
     def _segment(self, text: str) -> int:
         if len(text) <= CHUNK_CHARS:
             return self._run(text)
-        maps = (self._map(text[k : k + CHUNK_CHARS]) for k in range(0, len(text), CHUNK_CHARS))
-        *_, whole = accumulate(maps, self._compose)
+        maps = [self._map(text[k : k + CHUNK_CHARS]) for k in range(0, len(text), CHUNK_CHARS)]
+        while len(maps) > 1:  # neighbours in pairs, so that no text is copied more than log(chunks) times
+            pairs = (maps[k : k + 2] for k in range(0, len(maps), 2))
+            maps = [self._compose(*pair) if len(pair) == 2 else pair[0] for pair in pairs]
+        whole = maps[0]
         return self._run(whole[0]) + (whole[1] + self._run(whole[2]) if len(whole) > 1 else 0)
 
     def count(self, text: str | None) -> int:
