@@ -52,7 +52,7 @@ def test_long_series_is_paired_in_slices(spark, no_coalescing, monkeypatch):
     plain = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time")
     monkeypatch.setattr(C, "LONG_SERIES", 1000)
     sliced = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time")
-    assert sliced.select(F.spark_partition_id()).distinct().count() > 1
+    assert sliced.groupBy(F.spark_partition_id()).agg(F.max("previous_value")).count() > 1
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, plain.collect()))
 
 
