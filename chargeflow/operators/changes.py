@@ -61,7 +61,9 @@ def previous_in_series(
         return points.withColumn(out_col, F.lag(value_col).over(Window.partitionBy(*series_cols).orderBy(*order)))
 
     keys, key_cols = _null_safe_keys(points, series_cols)
-    long = sizes.select(*key_cols, F.lit(True).alias("_long"))
+    # At most one row per LONG_SERIES points.  Broadcast, as a shuffle by series would
+    # leave each long one in a single task.
+    long = F.broadcast(sizes.select(*key_cols, F.lit(True).alias("_long")))
     time_slice = F.coalesce(time_bucket(F.col(time_col), bucket_seconds), F.lit(_FIRST_BUCKET))
     slices = points.select("*", *key_cols).join(long, keys, "left")
     slices = slices.withColumn("_slice", F.when(F.col("_long"), time_slice).otherwise(_FIRST_BUCKET))

@@ -1,5 +1,7 @@
 """A single busy charger or one very long series is spread over many tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,7 +54,10 @@ def test_long_series_is_paired_in_slices(spark, no_coalescing, monkeypatch):
     plain = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time")
     monkeypatch.setattr(C, "LONG_SERIES", 1000)
     sliced = C.previous_in_series(points, C.SERIES_KEYS, C.POINT_ORDER, "var_value", "sensor_time")
-    assert sliced.groupBy(F.spark_partition_id()).agg(F.max("previous_value")).count() > 1
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    dealt_by = re.search(r"Window \[lag\(.*?hashpartitioning\((.*?)\)", plan, re.S)[1]
+    assert "_slice" in dealt_by
+    assert len(sliced.groupBy(F.spark_partition_id()).agg(F.max("previous_value")).collect()) > 1
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, plain.collect()))
 
 
