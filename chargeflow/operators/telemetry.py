@@ -5,11 +5,14 @@ Most read the reports several times: pass reports that are read from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeflow.functions import time_bucket
 from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
+from chargeflow.plans.storage import write_once
 from chargeflow.schemas import MEASURES
+from chargeflow.session import fresh_work_path
 
 # Standard deviations from a charger phase's mean that make a reading an outlier.
 DEFAULT_Z = 3.0
@@ -17,6 +20,16 @@ DEFAULT_Z = 3.0
 # Median delay, in seconds either way, beyond which a charger's clock is wrong.
 CLOCK_TOLERANCE_SECONDS = 600
 
+# Readings on each side of a shift in a charger phase's temperature, at least.
+LEAST_READINGS_AROUND_SHIFT = 50
+
+# Width of the time slices over which its readings are summed.
+SHIFT_SLICE_SECONDS = 7 * 86400
+
+# Shares of the squared differences, and temperatures, that count as equal.
+EQUAL_SHARE = 1e-9
+EQUAL_DEGREES = 1e-9
+
 
 def reading_gaps(
     reports: DataFrame, threshold_seconds: int, bucket_seconds: int = DEFAULT_SERIES_BUCKET_SECONDS
@@ -173,6 +186,14 @@ def correct_charger_clocks(status: DataFrame, tolerance_seconds: int = CLOCK_TOL
     return joined.withColumn("corrected_timestamp", F.col("charger_timestamp") + shift)
 
 
+def _loaded_temperatures(status: DataFrame) -> DataFrame:
+    """Phase readings with both a temperature and a current; each report id counts once."""
+    measured = F.filter("charger_phases", lambda p: p["temperature"].isNotNull() & p["ac_current_rms"].isNotNull())
+    reports = status.select("id", "charger_id", "charger_timestamp", measured.alias("phases"))
+    reports = reports.where(F.size("phases") > 0).dropDuplicates(["id"])
+    return reports.select("charger_id", "charger_timestamp", F.inline("phases").alias("phase_id", *MEASURES))
+
+
 def temperature_against_load(status: DataFrame) -> DataFrame:
     """Each charger phase's mean temperature beside the usual one at the same currents.
 
@@ -181,9 +202,7 @@ def temperature_against_load(status: DataFrame) -> DataFrame:
     readings.  Each report id counts once.  Readings are summed per charger, phase and
     current before anything is joined.
     """
-    measured = F.filter("charger_phases", lambda p: p["temperature"].isNotNull() & p["ac_current_rms"].isNotNull())
-    reports = status.select("id", "charger_id", measured.alias("phases")).where(F.size("phases") > 0).dropDuplicates(["id"])
-    readings = reports.select("charger_id", F.inline("phases").alias("phase_id", *MEASURES))
+    readings = _loaded_temperatures(status)
     loads = readings.groupBy("charger_id", "phase_id", "ac_current_rms").agg(
         F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total")
     )
@@ -193,3 +212,66 @@ def temperature_against_load(status: DataFrame) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("avg_temperature"),
         (F.sum(F.col("usual") * F.col("n")) / F.sum("n")).alias("expected_temperature"),
     )
+
+
+def overheating_onset(status: DataFrame, least_readings: int = LEAST_READINGS_AROUND_SHIFT) -> DataFrame:
+    """The moment from which each charger phase runs hotter, or cooler, for its load than before.
+
+    A reading's excess is its temperature less the usual one at its current, as in
+    ``temperature_against_load``.  The moment splits a phase's readings, at least
+    ``least_readings`` on each side, so that the excesses differ least from their side's
+    mean; ``explained`` is the share of their squared differences that the split
+    removes, NULL if all are equal.  The earliest of equally good moments counts.
+
+    Sums up to each moment are taken within slices of a week and then over the weeks'
+    totals, so the readings of a busy charger are spread over several tasks.
+    """
+    readings = _loaded_temperatures(status)
+    readings = write_once(readings, fresh_work_path(status.sparkSession, "loaded-temperatures"))
+    usual = readings.groupBy("ac_current_rms").agg(F.avg("temperature").alias("usual"))
+    excess = readings.join(usual, "ac_current_rms").withColumn("excess", F.col("temperature") - F.col("usual"))
+    # A phase without id is a group too; the flag lets it be joined by plain equality.
+    group = ["charger_id", "phase", "unnamed"]
+    excess = excess.withColumn("phase", F.coalesce("phase_id", F.lit(0))).withColumn("unnamed", F.col("phase_id").isNull())
+    sums = [F.count("excess").alias("n"), F.sum("excess").alias("total")]
+    seconds = excess.groupBy(*group, "charger_timestamp").agg(
+        *sums, F.sum(F.col("excess") ** 2).alias("squares"), F.min("excess").alias("low"), F.max("excess").alias("high")
+    )
+    seconds = seconds.withColumn("week", time_bucket(F.col("charger_timestamp"), SHIFT_SLICE_SECONDS))
+    seconds = write_once(seconds, fresh_work_path(status.sparkSession, "excess-temperatures"))
+
+    def before(column: str, within: list[str], order: str) -> Column:
+        rows = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(rows), F.lit(0))
+
+    weeks = seconds.groupBy(*group, "week").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    weeks = weeks.select(*group, "week", before("n", group, "week").alias("n_0"), before("total", group, "week").alias("total_0"))
+    whole = seconds.groupBy(*group).agg(
+        F.sum("n").alias("n_all"),
+        F.sum("total").alias("total_all"),
+        F.sum("squares").alias("squares_all"),
+        (F.max("high") - F.min("low") > EQUAL_DEGREES).alias("varies"),
+    )
+    week = [*group, "week"]
+    n_before = F.col("n_0") + before("n", week, "charger_timestamp")
+    total_before = F.col("total_0") + before("total", week, "charger_timestamp")
+    splits = (
+        seconds.join(weeks, week)
+        .select(*group, "charger_timestamp", n_before.alias("n_before"), total_before.alias("total_before"))
+        .join(whole, group)
+        .withColumn("n_after", F.col("n_all") - F.col("n_before"))
+        .where((F.col("n_before") >= least_readings) & (F.col("n_after") >= least_readings))
+        .withColumn("excess_before", F.col("total_before") / F.col("n_before"))
+        .withColumn("excess_after", (F.col("total_all") - F.col("total_before")) / F.col("n_after"))
+        .withColumn("unsplit", F.col("squares_all") - F.col("total_all") ** 2 / F.col("n_all"))
+    )
+    apart = (F.col("excess_before") - F.col("excess_after")) ** 2
+    removed = F.when(F.col("varies"), F.col("n_before") * F.col("n_after") / F.col("n_all") * apart / F.col("unsplit"))
+    splits = splits.withColumn("explained", removed)
+    best = splits.groupBy(*group).agg(F.max("explained").alias("best"))
+    good = F.col("explained").isNull() | (F.col("explained") >= F.col("best") - EQUAL_SHARE)
+    columns = ["excess_before", "excess_after", "n_before", "n_after", "explained"]
+    first = F.min(F.struct(F.col("charger_timestamp").alias("shift_time"), *columns)).alias("first")
+    chosen = splits.join(best, group).where(good).groupBy(*group).agg(first)
+    phase_id = F.when(~F.col("unnamed"), F.col("phase")).alias("phase_id")
+    return chosen.select("charger_id", phase_id, "first.*")

@@ -1086,6 +1086,117 @@ FROM readings GROUP BY charger_id, phase_id
 """
 )
 
+IDLE_AFTER_CHARGING = (
+    "WITH"
+    + _MATCHED
+    + """,
+currents AS (SELECT * FROM readings WHERE ac_current_rms IS NOT NULL),
+ends AS (
+  SELECT *, max(charger_timestamp) FILTER (WHERE ac_current_rms > 0)
+            OVER (PARTITION BY id, charger_id, energy, start_time, end_time) AS last_charging
+  FROM currents
+),
+idle AS (
+  SELECT id, charger_id, energy, start_time, end_time, last_charging,
+         CASE WHEN last_charging IS NULL THEN start_time
+              ELSE min(charger_timestamp) FILTER (WHERE charger_timestamp > last_charging) END AS idle_start
+  FROM ends GROUP BY id, charger_id, energy, start_time, end_time, last_charging
+)
+SELECT *, coalesce(end_time - idle_start, 0) AS idle_seconds FROM idle
+"""
+)
+
+CLOSE_OPEN_SESSIONS = (
+    """
+WITH still_open AS (
+  SELECT DISTINCT id, charger_id, start_time FROM charge_sessions
+  WHERE end_time IS NULL AND id IS NOT NULL AND charger_id IS NOT NULL AND start_time IS NOT NULL
+    AND id NOT IN (SELECT id FROM charge_sessions WHERE id IS NOT NULL AND end_time IS NOT NULL)
+),
+spans AS (
+  SELECT o.id, o.charger_id, o.start_time, min(s.start_time) AS next_start
+  FROM still_open o LEFT JOIN charge_sessions s
+    ON s.charger_id = o.charger_id AND s.start_time > o.start_time AND s.id IS DISTINCT FROM o.id
+  GROUP BY o.id, o.charger_id, o.start_time
+),
+estimated AS (
+  SELECT p.id, p.charger_id, p.start_time, p.next_start,
+         max(t.charger_timestamp) FILTER (WHERE list_max([e.ac_current_rms FOR e IN t.charger_phases]) > 0) AS estimated_end
+  FROM spans p LEFT JOIN charger_status t
+    ON t.charger_id = p.charger_id AND t.charger_timestamp >= p.start_time
+   AND (p.next_start IS NULL OR t.charger_timestamp < p.next_start)
+  GROUP BY ALL
+),
+energies AS ("""
+    + SESSION_ENERGY_PER_PHASE.replace(
+        "SELECT id, charger_id, energy, start_time, end_time FROM charge_sessions",
+        "SELECT id, charger_id, NULL::BIGINT AS energy, start_time, estimated_end AS end_time FROM estimated",
+        1,
+    )
+    + """),
+latest AS (SELECT charger_id, max(charger_timestamp) AS t FROM charger_status GROUP BY charger_id)
+SELECT e.*, (SELECT max(session_energy) FROM energies g
+             WHERE g.id = e.id AND g.charger_id = e.charger_id AND g.start_time = e.start_time) AS estimated_energy,
+       l.t <= e.estimated_end AS may_still_run
+FROM estimated e LEFT JOIN latest l ON l.charger_id = e.charger_id
+"""
+)
+
+RECOVER_SESSION_CHARGERS = f"""
+WITH stretches AS ({UNRECORDED_CHARGING}),
+lost AS (
+  SELECT DISTINCT id, start_time, end_time FROM charge_sessions
+  WHERE charger_id IS NULL AND id IS NOT NULL AND end_time > start_time
+    AND id NOT IN (SELECT id FROM charge_sessions WHERE id IS NOT NULL AND charger_id IS NOT NULL)
+),
+compared AS (
+  SELECT l.id, l.start_time, l.end_time, s.charger_id, s.stretch_start, s.stretch_end,
+         abs(s.stretch_start - l.start_time) + abs(s.stretch_end - l.end_time) AS mismatch
+  FROM lost l LEFT JOIN stretches s ON s.stretch_start <= l.end_time AND s.stretch_end >= l.start_time
+)
+SELECT * FROM compared
+QUALIFY row_number() OVER (PARTITION BY id, start_time, end_time ORDER BY mismatch, charger_id, stretch_start) = 1
+"""
+
+OVERHEATING_ONSET = (
+    "WITH"
+    + _REPORTS
+    + """,
+readings AS (
+  SELECT charger_id, e.id AS phase_id, t,
+         e.temperature - avg(e.temperature) OVER (PARTITION BY e.ac_current_rms) AS excess
+  FROM elements WHERE e.temperature IS NOT NULL AND e.ac_current_rms IS NOT NULL
+),
+centred AS (
+  SELECT *, excess - avg(excess) OVER (PARTITION BY charger_id, phase_id) AS c FROM readings
+),
+seconds AS (
+  SELECT charger_id, phase_id, t, count(*) AS n, sum(excess) AS total, sum(c) AS c, sum(c * c) AS squares
+  FROM centred GROUP BY ALL
+),
+sides AS (
+  SELECT charger_id, phase_id, t, sum(n) OVER past AS n_before, sum(n) OVER rest AS n_after,
+         sum(total) OVER past AS before, sum(total) OVER rest AS after,
+         sum(c) OVER past AS c_before, sum(c) OVER rest AS c_after,
+         sum(squares) OVER (PARTITION BY charger_id, phase_id) AS unsplit
+  FROM seconds
+  WINDOW past AS (PARTITION BY charger_id, phase_id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         rest AS (PARTITION BY charger_id, phase_id ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+splits AS (
+  SELECT *, CASE WHEN unsplit > 1e-12 THEN (c_before ** 2 / n_before + c_after ** 2 / n_after) / unsplit END AS explained
+  FROM sides WHERE n_before >= 50 AND n_after >= 50
+),
+good AS (
+  SELECT * FROM splits
+  QUALIFY explained IS NULL OR explained >= max(explained) OVER (PARTITION BY charger_id, phase_id) - 1e-9
+)
+SELECT charger_id, phase_id, t AS shift_time, before / n_before AS excess_before, after / n_after AS excess_after,
+       n_before::BIGINT AS n_before, n_after::BIGINT AS n_after, explained
+FROM good QUALIFY row_number() OVER (PARTITION BY charger_id, phase_id ORDER BY t) = 1
+"""
+)
+
 BY_QUERY.update(
     {
         "charger_health": CHARGER_HEALTH,
@@ -1093,6 +1204,10 @@ BY_QUERY.update(
         "profile_changes_after_feed": PROFILE_CHANGES_AFTER_FEED,
         "network_load_curve": NETWORK_LOAD_CURVE,
         "unrecorded_charging": UNRECORDED_CHARGING,
+        "recover_session_chargers": RECOVER_SESSION_CHARGERS,
+        "idle_after_charging": IDLE_AFTER_CHARGING,
+        "close_open_sessions": CLOSE_OPEN_SESSIONS,
+        "overheating_onset": OVERHEATING_ONSET,
         "correct_charger_clocks": CORRECT_CHARGER_CLOCKS,
         "temperature_against_load": TEMPERATURE_AGAINST_LOAD,
         "scan_sessions_json": SCAN_SESSIONS_JSON,

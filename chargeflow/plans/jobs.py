@@ -19,6 +19,7 @@ from chargeflow.operators import overlap as O
 from chargeflow.operators import power as W
 from chargeflow.operators import profiles as P
 from chargeflow.operators import quality as Q
+from chargeflow.operators import session_ends as E
 from chargeflow.operators import telemetry as T
 from chargeflow.operators import unrecorded as U
 from chargeflow.plans.storage import publish, write_once
@@ -370,3 +371,26 @@ def network_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrecorded_charging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of charging outside every closed session."""
     return U.unrecorded_charging(*_inputs(spark, data_dir))
+
+
+def recover_session_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charger of each session recorded without one, told by unrecorded charging."""
+    return U.recover_session_chargers(*_inputs(spark, data_dir))
+
+
+# --- ends of charging ------------------------------------------------------------
+
+
+def idle_after_charging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each car kept its charger occupied after charging had stopped."""
+    return E.idle_after_charging(*_inputs(spark, data_dir))
+
+
+def close_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated end and energy of each session that was never closed."""
+    return E.close_open_sessions(*_inputs(spark, data_dir))
+
+
+def overheating_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moment from which each charger phase runs hotter, or cooler, for its load."""
+    return T.overheating_onset(_status(spark, data_dir))
