@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.operators import changes as C
 from chargeflow.operators import chargers as G
+from chargeflow.operators import forecast as L
 from chargeflow.operators import matching as M
 from chargeflow.operators import models as ML
 from chargeflow.operators import overlap as O
@@ -368,6 +369,11 @@ def network_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.network_load_curve(_status(spark, data_dir))
 
 
+def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power expected of all chargers together in every quarter hour of the next seven days."""
+    return L.load_forecast(_status(spark, data_dir))
+
+
 def unrecorded_charging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of charging outside every closed session."""
     return U.unrecorded_charging(*_inputs(spark, data_dir))
