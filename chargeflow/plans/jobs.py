@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.operators import changes as C
 from chargeflow.operators import chargers as G
+from chargeflow.operators import charging_plan as S
 from chargeflow.operators import forecast as L
 from chargeflow.operators import matching as M
 from chargeflow.operators import models as ML
@@ -374,6 +375,11 @@ def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_forecast(_status(spark, data_dir))
 
 
+def smart_charging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy each session should get in each quarter hour, for an even load of the network."""
+    return S.smart_charging_plan(_sessions(spark, data_dir))
+
+
 def unrecorded_charging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of charging outside every closed session."""
     return U.unrecorded_charging(*_inputs(spark, data_dir))
