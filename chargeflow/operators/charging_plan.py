@@ -20,6 +20,7 @@ MAX_POWER = 22000.0
 TOLERANCE = 0.005
 
 # Sessions that start within one such span are planned together, in groups of this size.
+# A group should look like the whole network; much smaller ones need many more rounds.
 SPAN_SECONDS = 7 * 86400
 GROUP_SESSIONS = 4000
 
