@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions import time_bucket
 from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
+from chargeflow.operators.reading_steps import day_marks, jumps_from_marks
 from chargeflow.plans.storage import write_once
 from chargeflow.schemas import MEASURES
 from chargeflow.session import fresh_work_path
@@ -94,19 +95,12 @@ def reading_zscore_outliers(reports: DataFrame, z: float = DEFAULT_Z) -> DataFra
 def reading_changes(reports: DataFrame, margin: float = 0.1) -> DataFrame:
     """Big jumps between consecutive readings of each charger phase and measure.
 
-    ``reports`` holds one row per report id.  Within a charger, phase and
-    measure, readings are ordered by time, report id, then value (NULL
-    first); a reading is output when its predecessor is non-NULL and the
-    relative step exceeds ``margin``.
+    Each report id counts once.  Within a charger, phase and measure, readings are
+    ordered by time, report id, then value (NULL first); a reading is output when its
+    predecessor is non-NULL and the relative step exceeds ``margin``.
     """
-    values = report_values(reports)
-    paired = previous_in_series(
-        values, ["charger_id", "phase_id", "measure"], ["charger_timestamp", "id", "value"], "value", "charger_timestamp",
-        stored=True,
-    )
-    return paired.where(
-        F.col("previous_value").isNotNull() & is_big_change(F.col("previous_value"), F.col("value"), margin)
-    ).select("id", "charger_id", "phase_id", "charger_timestamp", "value", "previous_value", "measure")
+    marks = write_once(day_marks(reports, margin), fresh_work_path(reports.sparkSession, "reading-steps"))
+    return jumps_from_marks(marks, margin)
 
 
 def charger_health(
