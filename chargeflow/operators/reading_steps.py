@@ -93,3 +93,21 @@ def jumps_from_marks(marks: DataFrame, margin: float) -> DataFrame:
     )
     rows = steps.select("id", "charger_id", "phase_id", "charger_timestamp", F.inline(values))
     return rows.where(F.col("previous_value").isNotNull() & is_big_change(F.col("previous_value"), F.col("value"), margin))
+
+
+def step_counts(reports: DataFrame, margin: float) -> DataFrame:
+    """Per charger, how many values could be compared with the one before (``n_compared``)
+    and how many of them jump (``n_jumps``); chargers without any are left out."""
+    compared = sum((F.col(f"before.{m}").isNotNull().cast("long") for m in MEASURES), F.lit(0))
+    jumps = sum((_jumps(m, margin).cast("long") for m in MEASURES), F.lit(0))
+    order = F.struct(*STEP_ORDER)
+    days = steps_within_days(reports).groupBy("charger_id", "phase_id", "day").agg(
+        F.sum(compared).alias("_compared"), F.sum(jumps).alias("_jumps"),
+        F.min_by("now", order).alias("now"), F.max_by("now", order).alias("last"),
+    )
+    phase = Window.partitionBy("charger_id", "phase_id").orderBy(F.col("day").asc_nulls_first())
+    days = days.withColumn("before", F.lag("last").over(phase))
+    counts = days.groupBy("charger_id").agg(
+        F.sum(F.col("_compared") + compared).alias("n_compared"), F.sum(F.col("_jumps") + jumps).alias("n_jumps")
+    )
+    return counts.where(F.col("n_compared") > 0)

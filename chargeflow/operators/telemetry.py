@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions import time_bucket
 from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
-from chargeflow.operators.reading_steps import day_marks, jumps_from_marks
+from chargeflow.operators.reading_steps import day_marks, jumps_from_marks, step_counts
 from chargeflow.plans.storage import write_once
 from chargeflow.schemas import MEASURES
 from chargeflow.session import fresh_work_path
@@ -78,18 +78,33 @@ def reading_zscore_outliers(reports: DataFrame, z: float = DEFAULT_Z) -> DataFra
     into one task.
     """
     values = report_values(reports.where(F.col("charger_id").isNotNull()))
+    return _outliers(values, _usual_values(values), z).select(
+        "id", "charger_id", "phase_id", "measure", "charger_timestamp", "value", "mean", "deviation"
+    )
+
+
+def _usual_values(values: DataFrame) -> DataFrame:
     keys = ["charger_id", "phase_id", "measure"]
-    stats = (
+    return (
         values.groupBy(*keys)
         .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
         .where(F.col("deviation") > 0)
         .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "mean", "deviation")
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    joined = values.where(F.col("value").isNotNull()).join(stats, cond, "inner")
-    return joined.where(F.abs(F.col("value") - F.col("mean")) > F.lit(z) * F.col("deviation")).select(
-        "id", "charger_id", "phase_id", "measure", "charger_timestamp", "value", "mean", "deviation"
-    )
+
+
+def _outliers(values: DataFrame, usual: DataFrame, z: float) -> DataFrame:
+    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in ("charger_id", "phase_id", "measure")]
+    joined = values.where(F.col("value").isNotNull()).join(usual, cond, "inner")
+    return joined.where(F.abs(F.col("value") - F.col("mean")) > F.lit(z) * F.col("deviation"))
+
+
+def _outlier_counts(reports: DataFrame, z: float) -> DataFrame:
+    """Number of ``reading_zscore_outliers`` per charger.  Equal values are counted before
+    they are joined, so readings are not shuffled one by one."""
+    values = report_values(reports.where(F.col("charger_id").isNotNull()))
+    equal = values.groupBy("charger_id", "phase_id", "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    return _outliers(equal, _usual_values(values), z).groupBy("charger_id").agg(F.sum("n").alias("n_outliers"))
 
 
 def reading_changes(reports: DataFrame, margin: float = 0.1) -> DataFrame:
@@ -130,16 +145,8 @@ def charger_health(
     gaps = reading_gaps(reports, gap_seconds).groupBy("charger_id").agg(
         F.count(F.lit(1)).alias("n_gaps"), F.max("gap_seconds").alias("longest_gap")
     )
-    outliers = reading_zscore_outliers(reports, z).groupBy("charger_id").agg(F.count(F.lit(1)).alias("n_outliers"))
-    values = report_values(reports)
-    paired = previous_in_series(
-        values, ["charger_id", "phase_id", "measure"], ["charger_timestamp", "id", "value"], "value",
-        "charger_timestamp", stored=True,
-    ).where(F.col("previous_value").isNotNull())
-    jumps = paired.groupBy("charger_id").agg(
-        F.count(F.lit(1)).alias("n_compared"),
-        F.sum(is_big_change(F.col("previous_value"), F.col("value"), margin).cast("long")).alias("n_jumps"),
-    )
+    outliers = _outlier_counts(reports, z)
+    jumps = step_counts(reports, margin)
     out = base
     for i, part in enumerate((gaps, outliers, jumps)):
         key = f"_charger_{i}"

@@ -34,3 +34,11 @@ def test_reports_are_dealt_out_once_and_whole(spark):
     plan = day_marks(spark.createDataFrame([], STATUS_SCHEMA), 0.1)._jdf.queryExecution().executedPlan().toString()
     exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
     assert len(exchanges) == 1 and "phase" not in exchanges[0] and "measure" not in exchanges[0]
+
+
+def test_charger_health_shuffles_counts_not_values(spark):
+    plan = T.charger_health(spark.createDataFrame([], STATUS_SCHEMA))._jdf.queryExecution().executedPlan().toString().splitlines()
+    for i, line in enumerate(plan):
+        if "Exchange hashpartitioning" in line and "measure" in line:
+            below = next(x for x in plan[i + 1 :] if not re.search(r"(Project|Filter|Sort) ", x))
+            assert "HashAggregate" in below
