@@ -6,9 +6,10 @@ reading taken before T - ``lateness`` can arrive on time any more: those reading
 settled, and their jumps are final.  The state holds only the reports that are not
 settled yet and the last settled value of each series.
 
-Below ``root``, every micro-batch writes its own folder of each table: ``jumps``
-(final ones), ``reports`` (taken in), ``open`` (not settled), ``last`` (values) and, as its
-last step, ``clock``.  A batch that is run again starts from the state of the one before it.
+Below ``root``, every micro-batch writes its own folder of each table: ``steps`` (settled
+readings that jump, and the ends of each day), ``jumps`` (final ones), ``open`` (reports not
+settled), ``last`` (readings) and, as its last step, ``clock``.  A batch that is run again
+starts from the state of the one before it.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargeflow.operators.changes import is_big_change, previous_in_series
-from chargeflow.operators.telemetry import report_values
+from chargeflow.operators.reading_steps import STEP_ORDER, STEP_SCHEMA, day_marks, jumps_from_marks
+from chargeflow.plans.storage import write_once
 from chargeflow.schemas import DEFAULT_MARGIN, STATUS_SCHEMA
+from chargeflow.session import fresh_work_path
 from chargeflow.streaming import sinks
-from chargeflow.streaming.status_streams import READING_ORDER, READING_SERIES, run_batches, status_stream
+from chargeflow.streaming.status_streams import run_batches, status_stream
 
 LATENESS_SECONDS = 7200
 
 CHANGE_COLUMNS = ("id", "charger_id", "phase_id", "charger_timestamp", "value", "previous_value", "measure")
-_LAST_SCHEMA = "charger_id long, phase_id long, measure string, charger_timestamp long, id long, value long"
 
 
 def _arrival() -> Column:
@@ -40,30 +41,25 @@ def on_time(reports: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
 
 
 def _state(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, DataFrame, DataFrame]:
-    """Latest arrival (microseconds), open reports and last values after the newest
+    """Latest arrival (microseconds), open reports and last readings after the newest
     batch, or after the newest one earlier than ``before``."""
     clock = sinks.read_log(spark, f"{root}/clock")
     if clock is not None and before is not None:
         clock = clock.where(F.col("batch") < before)
     newest = None if clock is None else clock.orderBy(F.col("batch").desc()).first()
     if newest is None:
-        return -(2**62), spark.createDataFrame([], STATUS_SCHEMA), spark.createDataFrame([], _LAST_SCHEMA)
+        return -(2**62), spark.createDataFrame([], STATUS_SCHEMA), spark.createDataFrame([], STEP_SCHEMA)
     folder = f"batch={newest['batch']}"
     return (
         newest["arrival"],
         spark.read.schema(STATUS_SCHEMA).parquet(f"{root}/open/{folder}"),
-        spark.read.schema(_LAST_SCHEMA).parquet(f"{root}/last/{folder}"),
+        spark.read.schema(STEP_SCHEMA).parquet(f"{root}/last/{folder}"),
     )
 
 
-def _jumps(reports: DataFrame, last: DataFrame, margin: float) -> DataFrame:
-    """Jumps among the values of ``reports``, whose series go on from the ``last`` values."""
-    values = report_values(reports).withColumn("settled", F.lit(False))
-    points = values.unionByName(last.withColumn("settled", F.lit(True)))
-    paired = previous_in_series(points, READING_SERIES, READING_ORDER, "value", "charger_timestamp")
-    return paired.where(~F.col("settled") & is_big_change(F.col("previous_value"), F.col("value"), margin)).select(
-        *CHANGE_COLUMNS
-    )
+def _jumps(marks: DataFrame, last: DataFrame, margin: float) -> DataFrame:
+    """Jumps among the readings that ``marks`` were made of, which follow the ``last`` ones."""
+    return jumps_from_marks(marks.unionByName(last), margin).select(*CHANGE_COLUMNS)
 
 
 def _settle_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lateness: int, margin: float) -> None:
@@ -73,15 +69,16 @@ def _settle_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     reading_time = F.col("charger_timestamp") * 1_000_000
     # Settled times take no more readings, should arrivals be out of order.
     fresh = on_time(batch, lateness).where(reading_time >= arrival - lateness * 1_000_000)
-    reports = waiting.unionByName(fresh).dropDuplicates(["id"])
+    reports = waiting.unionByName(fresh)
     is_settled = reading_time < seen - lateness * 1_000_000
-    reports = sinks.write_batch(reports.withColumn("settled", is_settled), f"{root}/reports", batch_id)
-    settled = reports.where("settled").drop("settled")
-    sinks.write_batch(_jumps(settled, last, margin), f"{root}/jumps", batch_id)
-    order = F.struct(*READING_ORDER)
-    newest = report_values(settled).unionByName(last).groupBy(*READING_SERIES).agg(F.max(order).alias("last"))
-    sinks.write_batch(newest.select(*READING_SERIES, "last.*"), f"{root}/last", batch_id)
-    sinks.write_batch(reports.where("NOT settled").drop("settled"), f"{root}/open", batch_id)
+    marks = sinks.write_batch(day_marks(reports.where(is_settled), margin), f"{root}/steps", batch_id)
+    sinks.write_batch(_jumps(marks, last, margin), f"{root}/jumps", batch_id)
+    reading = F.struct(*STEP_ORDER, "day", "now")
+    newest = marks.where("is_last").unionByName(last).groupBy("charger_id", "phase_id").agg(F.max(reading).alias("last"))
+    # As the last reading of its day; a made-up one before it keeps it from being a first one.
+    newest = newest.select("charger_id", "phase_id", "last.*", F.col("last.now").alias("before"), F.lit(True).alias("is_last"))
+    sinks.write_batch(newest, f"{root}/last", batch_id)
+    sinks.write_batch(reports.where(~is_settled), f"{root}/open", batch_id)
     sinks.write_batch(spark.range(1).select(F.lit(seen).alias("arrival")), f"{root}/clock", batch_id)
 
 
@@ -107,6 +104,7 @@ def run_bounded_changes(
 def read_bounded_changes(spark: SparkSession, root: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """All jumps so far: the final ones, and those among reports that are still open."""
     _, waiting, last = _state(spark, root)
-    current = _jumps(waiting, last, margin)
+    marks = write_once(day_marks(waiting, margin), fresh_work_path(spark, "open-steps"))
+    current = _jumps(marks, last, margin)
     final = sinks.read_log(spark, f"{root}/jumps", current.schema)
     return final.select(*CHANGE_COLUMNS).unionByName(current)

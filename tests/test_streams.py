@@ -151,3 +151,12 @@ def test_bounded_changes_do_not_depend_on_batches(spark):
         assert spark.read.parquet(f"{root}/out/open").where(f"batch = {len(cuts) - 2}").count() == 1
     # Report 4 is late: neither a jump nor a previous value.
     assert results == [[(2, 20, 10), (5, 30, 20), (6, 10, 30)]] * 2
+
+
+def test_bounded_changes_keep_only_the_ends_of_days(spark):
+    rows = [(i, 10, [(1, 20, 10, 230)], i * 60, dt.datetime.fromtimestamp(i * 60, dt.timezone.utc)) for i in range(50)]
+    root = tempfile.mkdtemp(prefix="chargeflow-stream-")
+    spark.createDataFrame(rows, STATUS_SCHEMA).write.parquet(f"{root}/landing/chunk=0")
+    BC.run_bounded_changes(spark, f"{root}/landing/*", f"{root}/out", f"{root}/checkpoint", lateness=100).awaitTermination()
+    assert spark.read.parquet(f"{root}/out/steps").count() == 2
+    assert not os.path.exists(f"{root}/out/reports")
