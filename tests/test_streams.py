@@ -153,6 +153,16 @@ def test_bounded_changes_do_not_depend_on_batches(spark):
     assert results == [[(2, 20, 10), (5, 30, 20), (6, 10, 30)]] * 2
 
 
+def test_steady_readings_leave_only_the_ends_of_days(spark):
+    steady = [[(i, 10, [(1, 20, 10, 230)], i * 60) for i in part] for part in (range(1, 30), range(30, 60))]
+    paths = land_and_run(
+        spark,
+        lambda p: SS.run_reading_changes(spark, os.path.join(p["landing"], "*"), p["points"], p["log"], p["checkpoint"]),
+        steady,
+    )
+    assert spark.read.parquet(paths["log"]).groupBy("batch").count().where("count > 2").count() == 0
+
+
 def test_bounded_changes_keep_only_the_ends_of_days(spark):
     rows = [(i, 10, [(1, 20, 10, 230)], i * 60, dt.datetime.fromtimestamp(i * 60, dt.timezone.utc)) for i in range(50)]
     root = tempfile.mkdtemp(prefix="chargeflow-stream-")
