@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions import relative_change, time_bucket
 from chargeflow.operators.profiles import profile_phases
-from chargeflow.plans.storage import write_once
+from chargeflow.plans.storage import stored_keys, write_once
 from chargeflow.schemas import CHANGE_COLUMNS, DEFAULT_MARGIN, MEASURES
 from chargeflow.session import fresh_work_path
 
@@ -97,13 +97,18 @@ def _null_safe_keys(df: DataFrame, cols) -> tuple[list[str], list[Column]]:
     return names, exprs
 
 
+def measure_series(phases: DataFrame, measures=MEASURES) -> DataFrame:
+    """The ``series`` of every measure of every profile phase, labelled with ``measure``."""
+    labelled = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("series")) for m in measures])
+    return phases.select("id", "charger_id", F.col("key").alias("phase_id"), F.inline(labelled))
+
+
 def all_measure_points(phases: DataFrame, measures=MEASURES) -> DataFrame:
     """Points of every measure at once, labelled with ``measure``.
 
     Unpivoting before exploding lets all measures share one window shuffle.
     """
-    labelled = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("series")) for m in measures])
-    per_measure = phases.select("id", "charger_id", F.col("key").alias("phase_id"), F.inline(labelled))
+    per_measure = measure_series(phases, measures)
     exploded = per_measure.select("id", "charger_id", "phase_id", "measure", F.explode("series").alias("_p"))
     return exploded.select(
         "id",
@@ -173,9 +178,40 @@ def big_changes_report(
 ) -> DataFrame:
     """The change log of every measure series in the profiles.
 
+    A profile holds its series in order, so neighbours are paired where they lie.  Only
+    the points of ids with several profiles, which share their series, are shuffled.
+
     ``stored`` says that the profiles are read from storage, not computed.
     """
-    return changes_from_points(all_measure_points(profile_phases(profiles)), margin, bucket_seconds, stored)
+    if not stored:
+        profiles = write_once(profiles, fresh_work_path(profiles.sparkSession, "profiles"))
+    several = profiles.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    several, n = stored_keys(several.select(F.col("id").alias("_id")))
+    if n == 0:
+        return changes_within_profiles(profiles, margin)
+    same_id = F.col("id").eqNullSafe(F.col("_id"))
+    shared = all_measure_points(profile_phases(profiles.join(several, same_id, "left_semi")))
+    return changes_within_profiles(profiles.join(several, same_id, "left_anti"), margin).unionByName(
+        changes_from_points(shared, margin, bucket_seconds, stored=True)
+    )
+
+
+def changes_within_profiles(profiles: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """The change log of profiles that are the only ones of their ids."""
+    steps = F.arrays_zip(F.slice("series", 2, F.size("series")).alias("now"), F.col("series").alias("before"))
+    paired = measure_series(profile_phases(profiles)).select(
+        "id", "charger_id", "phase_id", "measure", F.explode(steps).alias("_s")
+    )
+    points = paired.select(
+        "id",
+        "charger_id",
+        "phase_id",
+        F.col("_s.now")[0].alias("sensor_time"),
+        F.col("_s.now")[1].alias("var_value"),
+        F.col("_s.before")[1].alias("previous_value"),
+        "measure",
+    )
+    return relative_change_anomalies(points, margin).select(*CHANGE_COLUMNS)
 
 
 def changes_from_readings(
