@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions import time_bucket
 from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
 from chargeflow.operators.reading_steps import day_marks, jumps_from_marks, step_counts
-from chargeflow.plans.storage import write_once
+from chargeflow.plans.storage import stored_keys, write_once
 from chargeflow.schemas import MEASURES
 from chargeflow.session import fresh_work_path
 
@@ -73,12 +73,12 @@ def reading_zscore_outliers(reports: DataFrame, z: float = DEFAULT_Z) -> DataFra
     """Readings more than ``z`` population standard deviations from the mean
     of their charger, phase and measure.
 
-    The per-group mean and deviation come from a partial aggregation and are
-    joined back, rather than a window that would put a busy charger's readings
-    into one task.
+    The per-group mean and deviation come from a partial aggregation and go to the
+    readings, which are not shuffled.
     """
     values = report_values(reports.where(F.col("charger_id").isNotNull()))
-    return _outliers(values, _usual_values(values), z).select(
+    usual, _ = stored_keys(_usual_values(values))
+    return _outliers(values, usual, z).select(
         "id", "charger_id", "phase_id", "measure", "charger_timestamp", "value", "mean", "deviation"
     )
 
