@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeflow.functions import time_bucket
-from chargeflow.operators.changes import previous_in_series
+from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, long_series, previous_in_series
+from chargeflow.operators.profiles import dealt_by_session
+from chargeflow.plans.storage import write_once
 from chargeflow.schemas import SESSION_KEYS
+from chargeflow.session import fresh_work_path
 
 # Seconds without a report after which a charger's power is unknown and counts as 0.
 MAX_SILENCE_SECONDS = 3600
@@ -54,11 +57,16 @@ def session_energy_per_phase(readings: DataFrame) -> DataFrame:
     in time slices.
     """
     phase = [*SESSION_KEYS, "phase_id"]
-    points = readings.groupBy(*phase, "charger_timestamp").agg(F.avg(phase_power()).alias("power"))
+    readings = readings.select(*phase, "charger_timestamp", phase_power().alias("power"))
+    readings = write_once(readings, fresh_work_path(readings.sparkSession, "power"))
+    slices = DEFAULT_SERIES_BUCKET_SECONDS
+    if long_series(readings, phase).isEmpty():
+        readings, slices = dealt_by_session(readings), None  # the one shuffle that all further steps use
+    points = readings.groupBy(*phase, "charger_timestamp").agg(F.avg("power").alias("power"))
     # Seconds without power form a series of their own, which delivers NULL.
     points = points.withColumn("usable", F.col("power").isNotNull()).withColumn("point", F.struct("charger_timestamp", "power"))
     paired = previous_in_series(
-        points, [*phase, "usable"], ["charger_timestamp"], "point", "charger_timestamp", out_col="before"
+        points, [*phase, "usable"], ["charger_timestamp"], "point", "charger_timestamp", slices, out_col="before"
     )
     seconds = F.col("charger_timestamp") - F.col("before.charger_timestamp")
     between = seconds * (F.col("power") + F.col("before.power")) / 2
