@@ -18,11 +18,12 @@ def dedup_sessions(sessions: DataFrame) -> DataFrame:
 def dedup_status_reports(status: DataFrame) -> DataFrame:
     """One row per report id; repeated ids are identical copies, so any serves.
 
-    ``dropDuplicates`` keeps the first row per id after a partial
-    (map-side) aggregation, so a heavily repeated id is shrunk before it is
-    shuffled.
+    Spark sorts reports by id to find the copies.  They are dealt out first, over as many
+    partitions as the session's setting, so that no task sorts a whole part of the input
+    file or several merged partitions.
     """
-    return status.dropDuplicates(["id"])
+    partitions = int(status.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return status.repartition(partitions, "id").dropDuplicates(["id"])
 
 
 def _issue(condition: Column, label: str) -> Column:
