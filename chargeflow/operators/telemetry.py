@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions import time_bucket
 from chargeflow.operators.changes import DEFAULT_SERIES_BUCKET_SECONDS, is_big_change, previous_in_series
+from chargeflow.operators.quality import dedup_status_reports
 from chargeflow.operators.reading_steps import day_marks, jumps_from_marks, step_counts
 from chargeflow.plans.storage import stored_keys, write_once
 from chargeflow.schemas import MEASURES
@@ -191,7 +192,7 @@ def _loaded_temperatures(status: DataFrame) -> DataFrame:
     """Phase readings with both a temperature and a current; each report id counts once."""
     measured = F.filter("charger_phases", lambda p: p["temperature"].isNotNull() & p["ac_current_rms"].isNotNull())
     reports = status.select("id", "charger_id", "charger_timestamp", measured.alias("phases"))
-    reports = reports.where(F.size("phases") > 0).dropDuplicates(["id"])
+    reports = dedup_status_reports(reports.where(F.size("phases") > 0))
     return reports.select("charger_id", "charger_timestamp", F.inline("phases").alias("phase_id", *MEASURES))
 
 
@@ -229,16 +230,20 @@ def overheating_onset(status: DataFrame, least_readings: int = LEAST_READINGS_AR
     """
     readings = _loaded_temperatures(status)
     readings = write_once(readings, fresh_work_path(status.sparkSession, "loaded-temperatures"))
-    usual = readings.groupBy("ac_current_rms").agg(F.avg("temperature").alias("usual"))
+    # Few currents have most of the readings, which therefore must not be shuffled by current.
+    usual, _ = stored_keys(readings.groupBy("ac_current_rms").agg(F.avg("temperature").alias("usual")))
     excess = readings.join(usual, "ac_current_rms").withColumn("excess", F.col("temperature") - F.col("usual"))
     # A phase without id is a group too; the flag lets it be joined by plain equality.
     group = ["charger_id", "phase", "unnamed"]
     excess = excess.withColumn("phase", F.coalesce("phase_id", F.lit(0))).withColumn("unnamed", F.col("phase_id").isNull())
     sums = [F.count("excess").alias("n"), F.sum("excess").alias("total")]
-    seconds = excess.groupBy(*group, "charger_timestamp").agg(
+    week = [*group, "week"]
+    excess = excess.withColumn("week", time_bucket(F.col("charger_timestamp"), SHIFT_SLICE_SECONDS))
+    # Partitions are not merged, as each of their tasks holds or sorts what it gets.
+    partitions = int(status.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seconds = excess.repartition(partitions, *week).groupBy(*week, "charger_timestamp").agg(
         *sums, F.sum(F.col("excess") ** 2).alias("squares"), F.min("excess").alias("low"), F.max("excess").alias("high")
     )
-    seconds = seconds.withColumn("week", time_bucket(F.col("charger_timestamp"), SHIFT_SLICE_SECONDS))
     seconds = write_once(seconds, fresh_work_path(status.sparkSession, "excess-temperatures"))
 
     def before(column: str, within: list[str], order: str) -> Column:
@@ -246,18 +251,22 @@ def overheating_onset(status: DataFrame, least_readings: int = LEAST_READINGS_AR
         return F.coalesce(F.sum(column).over(rows), F.lit(0))
 
     weeks = seconds.groupBy(*group, "week").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    weeks = weeks.select(*group, "week", before("n", group, "week").alias("n_0"), before("total", group, "week").alias("total_0"))
-    whole = seconds.groupBy(*group).agg(
-        F.sum("n").alias("n_all"),
-        F.sum("total").alias("total_all"),
-        F.sum("squares").alias("squares_all"),
-        (F.max("high") - F.min("low") > EQUAL_DEGREES).alias("varies"),
+    weeks, _ = stored_keys(
+        weeks.select(*week, before("n", group, "week").alias("n_0"), before("total", group, "week").alias("total_0"))
     )
-    week = [*group, "week"]
+    whole, _ = stored_keys(
+        seconds.groupBy(*group).agg(
+            F.sum("n").alias("n_all"),
+            F.sum("total").alias("total_all"),
+            F.sum("squares").alias("squares_all"),
+            (F.max("high") - F.min("low") > EQUAL_DEGREES).alias("varies"),
+        )
+    )
+    dealt = seconds.select(*week, "charger_timestamp", "n", "total").repartition(partitions, *week)
     n_before = F.col("n_0") + before("n", week, "charger_timestamp")
     total_before = F.col("total_0") + before("total", week, "charger_timestamp")
     splits = (
-        seconds.join(weeks, week)
+        dealt.join(weeks, week)
         .select(*group, "charger_timestamp", n_before.alias("n_before"), total_before.alias("total_before"))
         .join(whole, group)
         .withColumn("n_after", F.col("n_all") - F.col("n_before"))
@@ -273,6 +282,7 @@ def overheating_onset(status: DataFrame, least_readings: int = LEAST_READINGS_AR
     good = F.col("explained").isNull() | (F.col("explained") >= F.col("best") - EQUAL_SHARE)
     columns = ["excess_before", "excess_after", "n_before", "n_after", "explained"]
     first = F.min(F.struct(F.col("charger_timestamp").alias("shift_time"), *columns)).alias("first")
+    best, _ = stored_keys(best)
     chosen = splits.join(best, group).where(good).groupBy(*group).agg(first)
     phase_id = F.when(~F.col("unnamed"), F.col("phase")).alias("phase_id")
     return chosen.select("charger_id", phase_id, "first.*")
