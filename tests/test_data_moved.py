@@ -35,6 +35,17 @@ def test_profiles_are_built_over_all_partitions(spark):
     assert tasks(profiles) == partitions(spark)
 
 
+def test_many_reports_are_profiled_in_more_tasks(spark, monkeypatch):
+    sessions, status = sessions_df(spark), status_df(spark, STATUS)
+    expected = support.spark_rows(P.flatten_profiles(P.session_profiles(sessions, status)))
+    monkeypatch.setattr(M, "REPORTS_PER_TASK", 1)
+    profiles = P.session_profiles(sessions, status)
+    assert tasks(profiles) == len(STATUS) > partitions(spark)
+    dealt_out = [line for line in plan(profiles).splitlines() if "hashpartitioning(_known" in line]
+    assert dealt_out and all(f", {len(STATUS)})" in line for line in dealt_out)
+    assert support.spark_rows(P.flatten_profiles(profiles)) == expected
+
+
 def test_copies_of_reports_are_found_over_all_partitions(spark):
     reports = Q.dedup_status_reports(status_df(spark, STATUS + STATUS))
     assert tasks(reports) == partitions(spark)
