@@ -79,6 +79,18 @@ def test_window_stats_and_latest_status(spark, chunks):
     assert support.spark_rows(SS.read_charger_latest_status(spark, paths["sink"])) == support.spark_rows(SS.latest_status(status))
 
 
+def test_window_stats_keep_no_windows_between_batches(spark, chunks):
+    paths = land_and_run(
+        spark,
+        lambda p: SS.run_charger_window_stats(spark, os.path.join(p["landing"], "*"), p["sink"], p["checkpoint"]),
+        chunks,
+    )
+    assert not os.path.exists(os.path.join(paths["checkpoint"], "state"))
+    # Charger 10's first window has readings from both batches; the log holds each batch's own.
+    first = spark.read.parquet(paths["sink"]).where("charger_id = 10 AND window_start = 0 AND phase_id = 1")
+    assert {r["batch"]: r["n_readings"] for r in first.collect()} == {0: 6, 1: 2}
+
+
 def test_reading_changes_finds_predecessor_days_back(spark):
     # A charger silent for five days: the new reading's predecessor lies
     # outside the look-back window and is found in the older days.
