@@ -46,6 +46,27 @@ def test_many_reports_are_profiled_in_more_tasks(spark, monkeypatch):
     assert support.spark_rows(P.flatten_profiles(profiles)) == expected
 
 
+def test_readings_stay_where_their_session_is_matched(spark):
+    day = 86400
+    sessions = sessions_df(spark, [(1, 10, 5, 100, 900), (2, 10, 5, day - 100, day + 100), (3, None, 5, 100, 3 * day)])
+    reports = [(i, c, [(1, i, 16, 230), (2, i, None, 230)], t) for i, (c, t) in enumerate(
+        [(10, 100), (10, 900), (10, 901), (10, day - 1), (10, day), (10, day + 101), (None, 50), (None, 200), (None, 2 * day)]
+    )]
+    status = status_df(spark, reports)
+    profiles = P.session_profiles(sessions, status)
+    rows = support.spark_rows(P.flatten_profiles(profiles))
+    assert "hashpartitioning(id" not in plan(profiles) and "_home" not in profiles.columns
+    assert rows == support.spark_rows(P.flatten_profiles(P.profiles_from_readings(M.phase_readings(sessions, status))))
+    assert [len(row[6]) for row in rows] == [2] * 6
+
+
+def test_few_sessions_leave_other_reports_where_they_are(spark):
+    status = status_df(spark, STATUS + [(90, 10, [(1, 1, 1, 1)], 86400), (91, None, [(1, 1, 1, 1)], 86400)])
+    near = M.reports_near(sessions_df(spark, [(1, 10, 5, 100, 200), (4, None, 5, 100, 160), (5, 20, 5, 100, None)]), status)
+    assert "hashpartitioning" not in plan(near)
+    assert sorted(r["id"] for r in near.collect()) == [r[0] for r in STATUS if r[1] in (10, None)]
+
+
 def test_copies_of_reports_are_found_over_all_partitions(spark):
     reports = Q.dedup_status_reports(status_df(spark, STATUS + STATUS))
     assert tasks(reports) == partitions(spark)
